@@ -9,14 +9,15 @@ here spread the ordered work evenly instead:
    even a hot group is split across tasks; equal keys stay together);
 2. within each partition, already sorted, compute a local result in one
    streaming pass over Arrow batches (``mapInPandas``);
-3. from the same shuffle output, count or sum per partition -- a table with
-   one row per partition (and group) -- and turn it into offsets with a
-   window over that tiny table;
+3. from that output, count or sum per partition -- a table with one row per
+   partition (and group) -- and turn it into offsets with a window over
+   that tiny table;
 4. broadcast the offsets (bounded by the partition count) and add them.
 
-Steps 2 and 3 read the same range exchange, which Spark reuses, and the
-range bounds are deterministic for a given input, so a lost executor's
-tasks recompute the same assignment.
+Both consumers of step 2 sit on the same range exchange, which Spark
+reuses, so they see the same rows in the same partitions; the range bounds
+are deterministic for a given input, so a lost executor's tasks recompute
+the same assignment.
 """
 
 from __future__ import annotations
@@ -80,11 +81,6 @@ def running_total(
         .repartitionByRange(p, *sort_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
-    totals = ranged.groupBy("_pid").agg(F.sum("_units").alias("_total"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
-    )
 
     keys = list(order_by)
     schema = T.StructType(
@@ -115,6 +111,13 @@ def running_total(
             yield pending
 
     scanned = ranged.sortWithinPartitions(*sort_cols).mapInPandas(local, schema)
+    # Offsets come from the scanned rows themselves, so both branches read
+    # the one range exchange and agree on every row's partition.
+    totals = scanned.groupBy("_pid").agg(F.sum("_units").alias("_total"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+    )
     return (
         scanned.join(F.broadcast(offsets), "_pid")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("double") / F.lit(float(factor)))
@@ -137,15 +140,6 @@ def rank_within(
     p = _partitions(df, num_partitions)
     sort_cols = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last()]
     ranged = df.repartitionByRange(p, *sort_cols).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        F.col("_pid").alias("_opid"),
-        F.col(group).alias("_ogroup"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-    )
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,6 +177,15 @@ def rank_within(
             yield out_pdf
 
     scanned = ranged.sortWithinPartitions(*sort_cols).mapInPandas(local, schema)
+    counts = scanned.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(
+        F.col("_pid").alias("_opid"),
+        F.col(group).alias("_ogroup"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+    )
     cond = (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup"))
     return (
         scanned.join(offsets, cond)

@@ -86,12 +86,13 @@ def revenue_by_country(orders: DataFrame) -> DataFrame:
     agg = orders.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("order_qty").cast("bigint").alias("total_units"),
-        exact_sum("revenue").alias("_revenue"),
+        F.sum(F.col("revenue").try_cast("decimal(28,6)")).alias("_revenue_dec"),
         _money("net_revenue").alias("total_net_revenue"),
         round_half_up(exact_mean("revenue"), 2).alias("avg_order_value"),
-    )
-    # The grand total comes from the per-country aggregate, not a second scan.
-    grand = F.sum("_revenue").over(Window.partitionBy())
+    ).withColumn("_revenue", F.col("_revenue_dec").cast("double"))
+    # The grand total is the exact sum of the per-country sums, taken from
+    # the aggregate (one row per country) rather than a second scan.
+    grand = F.sum("_revenue_dec").over(Window.partitionBy()).cast("double")
     return agg.select(
         "country",
         "total_orders",
