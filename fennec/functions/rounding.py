@@ -52,29 +52,36 @@ def round_exact_even(c: Column | str, n: int) -> Column:
     compared with the tie's integer ``k`` gives that side exactly, and the
     result is then ``(k +/- 5) / 10^(n+1)``, correctly rounded by IEEE
     division.
+
+    The argument is bound once as a lambda variable, so the expression tree
+    stays linear in the size of the argument even though the rule reads it
+    many times (plain Column expressions have no ``let``).
     """
     if not 0 <= n <= 5:
         raise ValueError("round_exact_even supports 0 to 5 decimal places")
-    x = _col(c).cast("double")
     p = float(10 ** (n + 1))
-    dec = x.try_cast("decimal(30,12)") * F.lit(int(10 ** (n + 1)))
-    # |dec mod 10| is exactly 5 only for an integral dec ending in 5.
-    is_tie = F.abs(dec % F.lit(10)) == F.lit(5)
-    k = dec.cast("double")
-    prod = x * F.lit(p)
-    hi_split = F.lit(_SPLITTER) * x
-    x_hi = hi_split - (hi_split - x)
-    x_lo = x - x_hi
-    # 10^(n+1) has at most 17 significant bits, so both partial products
-    # below are exact and ``err`` is the exact rounding error of ``prod``.
-    err = (x_hi * F.lit(p) - prod) + x_lo * F.lit(p)
-    side = (prod - k) + err
-    even = F.bround(x, n)
-    return (
-        F.when(is_tie & (side > 0), (k + F.lit(5.0)) / F.lit(p))
-        .when(is_tie & (side < 0), (k - F.lit(5.0)) / F.lit(p))
-        .otherwise(even)
-    )
+
+    def rule(x: Column) -> Column:
+        dec = x.try_cast("decimal(30,12)") * F.lit(int(10 ** (n + 1)))
+        # |dec mod 10| is exactly 5 only for an integral dec ending in 5.
+        is_tie = F.abs(dec % F.lit(10)) == F.lit(5)
+        k = dec.cast("double")
+        prod = x * F.lit(p)
+        hi_split = F.lit(_SPLITTER) * x
+        x_hi = hi_split - (hi_split - x)
+        x_lo = x - x_hi
+        # 10^(n+1) has at most 17 significant bits, so both partial products
+        # below are exact and ``err`` is the exact rounding error of ``prod``.
+        err = (x_hi * F.lit(p) - prod) + x_lo * F.lit(p)
+        side = (prod - k) + err
+        return (
+            F.when(is_tie & (side > 0), (k + F.lit(5.0)) / F.lit(p))
+            .when(is_tie & (side < 0), (k - F.lit(5.0)) / F.lit(p))
+            .otherwise(F.bround(x, n))
+        )
+
+    x = _col(c).cast("double")
+    return F.transform(F.array(x), rule)[0]
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:

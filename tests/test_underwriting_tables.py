@@ -1,0 +1,167 @@
+"""Underwriting jobs against the plain-Python rules over whole tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from fennec.jobs import underwriting as jobs
+from tests import lending_rules as rules
+
+
+def _reference(base: str) -> dict[int, rules.Evaluated]:
+    rows = pq.read_table(os.path.join(base, "credit_requests.parquet")).to_pylist()
+    out = {}
+    for row in rows:
+        out.setdefault(row["request_id"], rules.evaluate(row))
+    return out
+
+
+def _close(a, b, rel=1e-12):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def _mismatches(got: dict, expected: dict, columns, rel=1e-12):
+    bad = []
+    assert set(got) == set(expected), (len(got), len(expected))
+    for key, exp in expected.items():
+        row = got[key]
+        for c in columns:
+            if not _close(row[c], exp[c], rel):
+                bad.append((key, c, row[c], exp[c]))
+    return bad
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(base):
+        pytest.skip("table folder missing")
+    return base, _reference(base)
+
+
+def test_decision_records(spark, tables):
+    base, ref = tables
+    got = {r["request_id"]: r.asDict() for r in jobs.underwrite_applications(spark, base).collect()}
+    expected = {k: rules.decision_record(e) for k, e in ref.items()}
+    cols = [c for c in next(iter(expected.values())) if c != "request_id"]
+    bad = _mismatches(got, expected, cols)
+    # Engines may differ in the last bit of pow(); that may move a value
+    # across a rounding edge, but only very rarely.
+    assert len(bad) <= max(2, len(expected) // 2000), bad[:10]
+
+
+def test_one_row_per_request(spark, tables):
+    base, ref = tables
+    df = jobs.underwrite_applications(spark, base)
+    assert df.count() == len(ref) == df.select("request_id").distinct().count()
+    again = jobs.underwrite_applications(spark, base)
+    assert again.count() == len(ref)
+
+
+def test_policy_flags(spark, tables):
+    base, ref = tables
+    got = {r["request_id"]: r.asDict() for r in jobs.policy_flags(spark, base).collect()}
+    expected = {
+        k: {"flags": e.flags, "flag_count": len(e.flags)} for k, e in ref.items() if e.score is not None
+    }
+    bad = _mismatches(got, expected, ["flags", "flag_count"])
+    assert len(bad) <= max(2, len(expected) // 2000), bad[:10]
+
+
+def test_counter_offers(spark, tables):
+    base, ref = tables
+    got = {r["request_id"]: r.asDict() for r in jobs.counter_offers(spark, base).collect()}
+    expected = {
+        k: {
+            "counter_amount": e.counter,
+            "viable": e.viable,
+            "counter_payment": e.counter_payment,
+            "difference": e.difference,
+        }
+        for k, e in ref.items()
+        if e.ltv_breach and not e.dti_breach and not e.income_breach
+    }
+    bad = _mismatches(got, expected, ["counter_amount", "viable", "counter_payment", "difference"])
+    assert len(bad) <= 2, bad[:10]
+    for row in got.values():
+        if row["viable"]:
+            assert row["counter_amount"] <= row["counter_amount"] + row["difference"] + 1e-9
+
+
+def test_priced_values(spark, tables):
+    base, ref = tables
+    priced = {k: e for k, e in ref.items() if e.score is not None and e.score >= 500 and e.tier}
+    got = {r["request_id"]: r.asDict() for r in jobs.price_loans(spark, base).collect()}
+    assert set(got) == set(priced)
+    for k, e in priced.items():
+        assert _close(got[k]["rate"], e.rate) or (got[k]["rate"] is None and e.rate is None), k
+    pay = {r["request_id"]: r.asDict() for r in jobs.loan_payments(spark, base).collect()}
+    cap = {r["request_id"]: r.asDict() for r in jobs.income_capacity(spark, base).collect()}
+    rat = {r["request_id"]: r.asDict() for r in jobs.risk_ratios(spark, base).collect()}
+    with_rate = {k: e for k, e in priced.items() if e.rate is not None}
+    assert set(pay) == set(cap) == set(rat) == set(with_rate)
+    for k, e in with_rate.items():
+        assert _close(pay[k]["proposed_payment"], e.proposed_payment, 1e-9) or (
+            pay[k]["proposed_payment"] is None and e.proposed_payment is None
+        )
+        assert _close(cap[k]["max_loan_by_income"], e.cap, 1e-9) or (
+            cap[k]["max_loan_by_income"] is None and e.cap is None
+        )
+        assert _close(rat[k]["back_end_dti"], e.dti, 1e-9) or (
+            rat[k]["back_end_dti"] is None and e.dti is None
+        )
+        assert rat[k]["ltv"] == e.ltv
+
+
+def test_manual_review(spark, tables):
+    base, ref = tables
+    got = {r["request_id"]: r.asDict() for r in jobs.manual_review_batch(spark, base).collect()}
+    expected = {k: v for k, v in ((k, rules.review(e)) for k, e in ref.items()) if v is not None}
+    bad = _mismatches(got, expected, ["strengths", "concerns", "scorecard", "recommendation"])
+    assert len(bad) <= 2, bad[:10]
+
+
+def test_review_checklist(spark, tables):
+    base, ref = tables
+    rows = jobs.review_checklist(spark, base).collect()
+    reviewed = {k for k, e in ref.items() if e.decision in ("DECLINE", "CONDITIONAL APPROVE")}
+    assert len(rows) == 6 * len(reviewed)
+    by_item = {}
+    for r in rows:
+        by_item.setdefault(r["item_no"], []).append(r)
+    for r in by_item[3]:
+        raw = ref[r["request_id"]].raw
+        assert r["done"] == bool(raw["previous_repo"])
+    for r in by_item[5]:
+        assert r["done"] == (ref[r["request_id"]].raw["months_at_job"] is not None)
+    assert all(r["done"] for n in (1, 2, 6) for r in by_item[n])
+
+
+def test_request_validation(spark, tables):
+    base, ref = tables
+    got = {r["request_id"]: list(r["problems"]) for r in jobs.request_validation(spark, base).collect()}
+    expected = {}
+    for k, e in ref.items():
+        r = e.raw
+        problems = [
+            name
+            for name, bad in [
+                ("credit_score", r["credit_score"] is None),
+                ("annual_income", r["annual_income"] is None or r["annual_income"] <= 0),
+                ("existing_monthly_debt", r["existing_monthly_debt"] is None),
+                ("loan_amount_requested", r["loan_amount_requested"] is None),
+                ("vehicle_value", r["vehicle_value"] is None or r["vehicle_value"] <= 0),
+                ("vehicle_year", r["vehicle_year"] is None),
+                ("term_months", r["term_months"] is not None and r["term_months"] <= 0),
+            ]
+            if bad
+        ]
+        if problems:
+            expected[k] = problems
+    assert got == expected
