@@ -45,43 +45,52 @@ def round_scaled_even(c: Column | str, n: int) -> Column:
 def round_exact_even(c: Column | str, n: int) -> Column:
     """Half to even on the exact binary value of a double (Python ``round``).
 
-    Rounding the shortest decimal form half to even (``bround``) is right
-    except when that decimal is itself a tie at digit ``n + 1``, as 2.675 is.
-    For a tie the double lies exactly on, above or below the decimal tie
-    point; an error-free product (Dekker's TwoProduct) of ``x * 10^(n+1)``
-    compared with the tie's integer ``k`` gives that side exactly, and the
-    result is then ``(k +/- 5) / 10^(n+1)``, correctly rounded by IEEE
-    division.
-
-    The argument is bound once as a lambda variable, so the expression tree
-    stays linear in the size of the argument even though the rule reads it
-    many times (plain Column expressions have no ``let``).
+    Let ``y = x * 10^n`` in double arithmetic and ``r = rint(y)``.  The
+    rounding error of ``y`` is at most half an ulp, so unless the fraction
+    of ``y`` lies within a few ulps of one half, ``r`` is the correctly
+    rounded integer and the answer is ``r / 10^n`` (IEEE division rounds it
+    to the nearest double, as Python does).  Only those rare near-ties take
+    the exact path: an error-free product (Veltkamp split, Dekker's
+    TwoProduct) gives the true side of the tie, and an exact tie goes to the
+    even neighbour.  Everything is double arithmetic inside generated code.
+
+    The near-tie path is bound to its argument as a lambda variable, so the
+    expression tree does not repeat the argument for it.
     """
     if not 0 <= n <= 5:
         raise ValueError("round_exact_even supports 0 to 5 decimal places")
-    p = float(10 ** (n + 1))
-
-    def rule(x: Column) -> Column:
-        dec = x.try_cast("decimal(30,12)") * F.lit(int(10 ** (n + 1)))
-        # |dec mod 10| is exactly 5 only for an integral dec ending in 5.
-        is_tie = F.abs(dec % F.lit(10)) == F.lit(5)
-        k = dec.cast("double")
-        prod = x * F.lit(p)
-        hi_split = F.lit(_SPLITTER) * x
-        x_hi = hi_split - (hi_split - x)
-        x_lo = x - x_hi
-        # 10^(n+1) has at most 17 significant bits, so both partial products
-        # below are exact and ``err`` is the exact rounding error of ``prod``.
-        err = (x_hi * F.lit(p) - prod) + x_lo * F.lit(p)
-        side = (prod - k) + err
-        return (
-            F.when(is_tie & (side > 0), (k + F.lit(5.0)) / F.lit(p))
-            .when(is_tie & (side < 0), (k - F.lit(5.0)) / F.lit(p))
-            .otherwise(F.bround(x, n))
-        )
-
+    p = float(10**n)
     x = _col(c).cast("double")
-    return F.transform(F.array(x), rule)[0]
+    y = x * F.lit(p)
+    r = F.rint(y)
+    d = y - r
+    near = F.abs(F.abs(d) - F.lit(0.5)) <= F.abs(y) * F.lit(2.0**-50)
+
+    def exact(v: Column) -> Column:
+        yv = v * F.lit(p)
+        rv = F.rint(yv)
+        dv = yv - rv
+        step = F.signum(dv)
+        tie = rv + step * F.lit(0.5)
+        neighbour = rv + step
+        hi_split = F.lit(_SPLITTER) * v
+        v_hi = hi_split - (hi_split - v)
+        # 10^n has at most 17 significant bits, so both partial products are
+        # exact and ``err`` is the exact rounding error of ``yv``.
+        err = (v_hi * F.lit(p) - yv) + (v - v_hi) * F.lit(p)
+        side = (yv - tie) + err
+        upper = F.greatest(rv, neighbour)
+        lower = F.least(rv, neighbour)
+        even = F.when(F.abs(rv % F.lit(2.0)) == F.lit(0.0), rv).otherwise(neighbour)
+        return (
+            F.when(side > 0, upper).when(side < 0, lower).otherwise(even)
+        ) / F.lit(p)
+
+    return (
+        F.when(F.abs(y) >= F.lit(2.0**52), x)
+        .when(near, F.transform(F.array(x), exact)[0])
+        .otherwise(r / F.lit(p))
+    )
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:

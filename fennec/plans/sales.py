@@ -2,11 +2,12 @@
 
 ``load_orders`` turns raw order lines into the loaded orders table every
 report reads: exact redeliveries count once and every line of an
-``order_id`` seen in two or more different versions is quarantined.  It is
-one hash-partitioned aggregate on ``order_id``: per key, the row count and
-the smallest and largest whole row (``min``/``max`` of a struct); the key is
-clean exactly when both are equal.  Money is summed as exact decimals and
-rounded half away from zero (``round_half_up``), as in the report script.
+``order_id`` seen in two or more different versions is quarantined.  The
+lines are hash-partitioned on ``order_id`` once; the distinct whole rows
+and the per-key version count then run inside those partitions (a hash
+aggregate and a window that both accept that partitioning), so the load is
+a single shuffle.  Money is summed as exact decimals and rounded half away
+from zero (``round_half_up``), as in the report script.
 """
 
 from __future__ import annotations
@@ -21,29 +22,25 @@ from fennec.sources.schemas import BIKE_ORDERS
 ORDER_COLUMNS = [f.name for f in BIKE_ORDERS.fields]
 
 
-def _row() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-
-
 def order_versions(lines: DataFrame) -> DataFrame:
-    """Per ``order_id``: ``copies``, and the least and greatest whole row."""
-    return lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(_row()).alias("_lo"),
-        F.max(_row()).alias("_hi"),
+    """Distinct whole rows with ``_versions``: how many distinct rows share the order_id."""
+    per_key = Window.partitionBy("order_id")
+    return (
+        lines.repartition("order_id")
+        .distinct()
+        .withColumn("_versions", F.count(F.lit(1)).over(per_key))
     )
 
 
 def load_orders(lines: DataFrame) -> DataFrame:
     """The loaded orders: one row per order_id whose copies are all identical."""
-    versions = order_versions(lines)
-    return versions.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select("_lo.*")
+    return order_versions(lines).where(F.col("_versions") == 1).drop("_versions")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Every raw line of an order_id that has conflicting versions."""
-    conflicted = order_versions(lines).where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        "order_id"
+    conflicted = (
+        order_versions(lines).where(F.col("_versions") > 1).select("order_id").distinct()
     )
     return lines.join(conflicted, "order_id", "left_semi")
 

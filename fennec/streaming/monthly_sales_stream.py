@@ -43,36 +43,25 @@ STATE_SCHEMA = (
 )
 
 
-_KINDS = {f.name: f.dataType.typeName() for f in BIKE_ORDERS.fields}
+def line_summaries(lines: DataFrame) -> DataFrame:
+    """What the state needs of each line, computed natively before grouping.
 
-
-def _canonical(kind: str, v: object) -> str:
-    """One value as text that does not depend on how Arrow typed the batch.
-
-    An integer column with a NULL in the batch arrives as floats, so values
-    are formatted by their declared type, not by their pandas type.
+    ``_version`` identifies a whole row: SHA-256 of its canonical JSON (every
+    column, NULLs written out, doubles in shortest form), so equal rows have
+    equal versions.  Money becomes integer cents.
     """
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
-        return "\u0000"
-    if kind == "integer":
-        return str(int(v))
-    if kind == "double":
-        return repr(float(v))
-    if kind == "date":
-        return pd.Timestamp(v).strftime("%Y-%m-%d")
-    return str(v)
-
-
-def _version_text(row: pd.Series) -> str:
-    return "\u001f".join(_canonical(_KINDS[c], row[c]) for c in ORDER_COLUMNS)
-
-
-def _cents(x: float) -> int:
-    return int(np.rint(float(x) * 100.0))
+    row = F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS]), {"ignoreNullFields": "false"})
+    return lines.select(
+        "order_id",
+        F.sha2(row, 256).alias("_version"),
+        F.date_format("order_date", "yyyy-MM").alias("_month"),
+        F.col("order_qty").cast("long").alias("_units"),
+        F.rint(F.col("revenue") * F.lit(100.0)).cast("long").alias("_rev"),
+        F.rint(F.col("net_revenue") * F.lit(100.0)).cast("long").alias("_profit"),
+    )
 
 
-def _delta(key_state: tuple, sign: int) -> pd.DataFrame:
-    _, _, month, units, rev, profit = key_state
+def _delta(month, sign: int, units: int, rev: int, profit: int) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "year_month": [month],
@@ -84,44 +73,40 @@ def _delta(key_state: tuple, sign: int) -> pd.DataFrame:
     )
 
 
+def _int(v) -> int:
+    return 0 if v is None or (isinstance(v, float) and np.isnan(v)) else int(v)
+
+
 def order_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Deltas of one order_id's contribution to the monthly totals."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    versions = {_version_text(r) for _, r in rows.iterrows()}
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    versions = set(rows["_version"])
     if state.exists:
-        current = state.get
-        if not current[1]:
+        version, counted, month, units, rev, profit = state.get
+        if not counted or versions == {version}:
             return
-        if versions == {current[0]}:
-            return
-        state.update((current[0], False, None, 0, 0, 0))
-        yield _delta(current, -1)
+        state.update((version, False, None, 0, 0, 0))
+        yield _delta(month, -1, units, rev, profit)
         return
     if len(versions) > 1:
         state.update(("", False, None, 0, 0, 0))
         return
     first = rows.iloc[0]
-    order_date = first["order_date"]
-    month = None if order_date is None or pd.isna(order_date) else pd.Timestamp(order_date).strftime(
-        "%Y-%m"
-    )
+    month = first["_month"] if isinstance(first["_month"], str) else None
     record = (
-        versions.pop(),
-        True,
-        month,
-        int(first["order_qty"]),
-        _cents(first["revenue"]),
-        _cents(first["net_revenue"]),
+        first["_version"], True, month, _int(first["_units"]), _int(first["_rev"]),
+        _int(first["_profit"]),
     )
     state.update(record)
-    yield _delta(record, 1)
+    yield _delta(month, 1, record[3], record[4], record[5])
 
 
 def monthly_deltas(lines: DataFrame) -> DataFrame:
     """The per-order delta stream of a stream of raw order lines."""
-    return lines.groupBy("order_id").applyInPandasWithState(
+    return line_summaries(lines).groupBy("order_id").applyInPandasWithState(
         order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
