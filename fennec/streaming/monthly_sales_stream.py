@@ -3,48 +3,40 @@
 Totals must equal the batch ``monthly_sales`` over the loaded orders: an
 exact copy of a line counts once, and every line of an ``order_id`` with
 two different versions is excluded -- even when the second version arrives
-long after the first was counted.  So the stream keeps, per ``order_id``,
-the version it counted (``applyInPandasWithState``, grouped by key, state
-in the configured state store) and emits *deltas*: ``+line`` when a key is
-first seen, ``-line`` when a conflicting version retracts it, nothing for
-copies or for keys already excluded.  Late lines simply update their own
+long after the first was counted.  Late lines simply update their own
 month; nothing is dropped for lateness, so key state is kept for good.
 
-Each micro-batch's deltas are summed per month and written under
-``batch_id=N`` with dynamic partition overwrite, so a replayed batch after
-a restart replaces its own output instead of adding to it.  The totals
-table is the sum of all batch deltas per month, a few rows per batch.
-Money is carried in integer cents, so sums are exact.
+The stream is one native streaming aggregation keyed by ``order_id`` (state
+in the configured state store, no Python per key).  It keeps the smallest
+and largest row version seen for the key and the line's month and amounts;
+a key is a single line exactly while both versions are equal.  In update
+mode each micro-batch emits the keys it touched, and those rows are written
+under ``batch_id=N`` with dynamic partition overwrite, so a replayed batch
+after a restart replaces its own output instead of adding to it.
+
+Versions only accumulate, so once a key has shown two versions every later
+emission shows them too.  The totals therefore count a key when *all* its
+emissions are single-version, which is a plain ``min`` per key that Spark
+combines map-side, and then sum the counted lines per month.  Money is
+carried in integer cents, so sums are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fennec.functions.rounding import round_half_up
 from fennec.sources.io import read_stream
 from fennec.sources.schemas import BIKE_ORDERS
 
 ORDER_COLUMNS = [f.name for f in BIKE_ORDERS.fields]
-
-DELTA_SCHEMA = (
-    "year_month string, d_orders long, d_units long, d_revenue_cents long, d_profit_cents long"
-)
-STATE_SCHEMA = (
-    "version string, counted boolean, year_month string, units long, "
-    "revenue_cents long, profit_cents long"
-)
+AMOUNT_COLUMNS = ["units", "revenue_cents", "profit_cents"]
 
 
 def line_summaries(lines: DataFrame) -> DataFrame:
-    """What the state needs of each line, computed natively before grouping.
+    """What the per-key state needs of each line, computed natively.
 
     ``_version`` identifies a whole row: SHA-256 of its canonical JSON (every
     column, NULLs written out, doubles in shortest form), so equal rows have
@@ -55,69 +47,38 @@ def line_summaries(lines: DataFrame) -> DataFrame:
         "order_id",
         F.sha2(row, 256).alias("_version"),
         F.date_format("order_date", "yyyy-MM").alias("_month"),
-        F.col("order_qty").cast("long").alias("_units"),
-        F.rint(F.col("revenue") * F.lit(100.0)).cast("long").alias("_rev"),
-        F.rint(F.col("net_revenue") * F.lit(100.0)).cast("long").alias("_profit"),
-    )
-
-
-def _delta(month, sign: int, units: int, rev: int, profit: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "year_month": [month],
-            "d_orders": [sign],
-            "d_units": [sign * units],
-            "d_revenue_cents": [sign * rev],
-            "d_profit_cents": [sign * profit],
-        }
+        F.coalesce(F.col("order_qty").cast("long"), F.lit(0)).alias("_units"),
+        F.coalesce(F.rint(F.col("revenue") * F.lit(100.0)).cast("long"), F.lit(0)).alias("_rev"),
+        F.coalesce(F.rint(F.col("net_revenue") * F.lit(100.0)).cast("long"), F.lit(0)).alias(
+            "_profit"
+        ),
     )
 
 
-def _int(v) -> int:
-    return 0 if v is None or (isinstance(v, float) and np.isnan(v)) else int(v)
-
-
-def order_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Deltas of one order_id's contribution to the monthly totals."""
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    versions = set(rows["_version"])
-    if state.exists:
-        version, counted, month, units, rev, profit = state.get
-        if not counted or versions == {version}:
-            return
-        state.update((version, False, None, 0, 0, 0))
-        yield _delta(month, -1, units, rev, profit)
-        return
-    if len(versions) > 1:
-        state.update(("", False, None, 0, 0, 0))
-        return
-    first = rows.iloc[0]
-    month = first["_month"] if isinstance(first["_month"], str) else None
-    record = (
-        first["_version"], True, month, _int(first["_units"]), _int(first["_rev"]),
-        _int(first["_profit"]),
-    )
-    state.update(record)
-    yield _delta(month, 1, record[3], record[4], record[5])
-
+def order_states(lines: DataFrame) -> DataFrame:
+    """The per-order state of a stream of raw order lines.
 
-def monthly_deltas(lines: DataFrame) -> DataFrame:
-    """The per-order delta stream of a stream of raw order lines."""
-    return line_summaries(lines).groupBy("order_id").applyInPandasWithState(
-        order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ``single`` is true while every line seen for the key is the same row;
+    the month and amounts are then that row's.
+    """
+    return (
+        line_summaries(lines)
+        .groupBy("order_id")
+        .agg(
+            (F.min("_version") == F.max("_version")).alias("single"),
+            F.min("_month").alias("year_month"),
+            F.min("_units").alias("units"),
+            F.min("_rev").alias("revenue_cents"),
+            F.min("_profit").alias("profit_cents"),
+        )
     )
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("year_month").agg(
-            *[F.sum(c).alias(c) for c in ("d_orders", "d_units", "d_revenue_cents", "d_profit_cents")]
-        ).withColumn("batch_id", F.lit(batch_id))
         (
-            summed.write.mode("overwrite")
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(out_dir)
@@ -129,17 +90,17 @@ def _write_batch(out_dir: str):
 def start_monthly_sales_stream(
     spark: SparkSession,
     source: str,
-    deltas_dir: str,
+    states_dir: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     lines = read_stream(spark, source, BIKE_ORDERS, max_files_per_trigger)
     writer = (
-        monthly_deltas(lines)
-        .writeStream.foreachBatch(_write_batch(deltas_dir))
+        order_states(lines)
+        .writeStream.foreachBatch(_write_batch(states_dir))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds"
@@ -147,18 +108,23 @@ def start_monthly_sales_stream(
     return writer.start()
 
 
-def monthly_totals(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """The monthly totals table: all written deltas summed per month."""
-    deltas = spark.read.parquet(deltas_dir)
+def monthly_totals(spark: SparkSession, states_dir: str) -> DataFrame:
+    """The monthly totals table: counted single-line orders summed per month."""
+    emitted = spark.read.parquet(states_dir)
+    per_order = emitted.groupBy("order_id").agg(
+        F.min(F.col("single").cast("int")).alias("_counted"),
+        F.min("year_month").alias("year_month"),
+        *[F.min(c).alias(c) for c in AMOUNT_COLUMNS],
+    )
     return (
-        deltas.groupBy("year_month")
+        per_order.where(F.col("_counted") == 1)
+        .groupBy("year_month")
         .agg(
-            F.sum("d_orders").alias("total_orders"),
-            F.sum("d_units").alias("total_units"),
-            F.sum("d_revenue_cents").alias("_rev"),
-            F.sum("d_profit_cents").alias("_profit"),
+            F.count(F.lit(1)).alias("total_orders"),
+            F.sum("units").alias("total_units"),
+            F.sum("revenue_cents").alias("_rev"),
+            F.sum("profit_cents").alias("_profit"),
         )
-        .where(F.col("total_orders") > 0)
         .select(
             "year_month",
             F.col("total_orders").cast("bigint"),

@@ -61,12 +61,12 @@ def test_underwrite_stream_survives_restarts(spark, scratch, source):
 def test_monthly_sales_stream_retracts_late_conflicts(spark, scratch, odd_dir):
     table = pq.read_table(os.path.join(odd_dir, "bike_orders.parquet"))
     parts = _slices(table, 3)
-    src, deltas, ck = (os.path.join(scratch, d) for d in ("in", "deltas", "ck"))
+    src, states, ck = (os.path.join(scratch, d) for d in ("in", "states", "ck"))
     os.makedirs(src)
     _write(src, "part-0.parquet", parts[0])
-    q = start_monthly_sales_stream(spark, src, deltas, ck)
+    q = start_monthly_sales_stream(spark, src, states, ck)
     q.awaitTermination()
-    first = monthly_totals(spark, deltas).count()
+    first = monthly_totals(spark, states).count()
     _write(src, "part-1.parquet", parts[1])
     _write(src, "part-2.parquet", parts[2])
     # A corrected version of an order line counted in the first run: its
@@ -74,9 +74,9 @@ def test_monthly_sales_stream_retracts_late_conflicts(spark, scratch, odd_dir):
     early = parts[0].slice(0, 1).to_pylist()[0]
     early["order_qty"] = (early["order_qty"] or 0) + 5
     _write(src, "part-3.parquet", pa.Table.from_pylist([early], schema=table.schema))
-    q = start_monthly_sales_stream(spark, src, deltas, ck, max_files_per_trigger=1)
+    q = start_monthly_sales_stream(spark, src, states, ck, max_files_per_trigger=1)
     q.awaitTermination()
-    streamed = monthly_totals(spark, deltas)
+    streamed = monthly_totals(spark, states)
     full = pa.concat_tables([table, pa.Table.from_pylist([early], schema=table.schema)])
     batch_src = os.path.join(scratch, "batch")
     os.makedirs(batch_src)
