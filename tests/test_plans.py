@@ -46,3 +46,13 @@ def test_running_totals_do_not_window_raw_rows_in_one_task(spark, sf001):
 def test_top_customers_uses_top_k(spark, sf001):
     df = sales.top_customers(spark, sf001)
     assert "TakeOrderedAndProject" in _plan(df)
+
+
+def test_growing_tables_are_joined_without_a_broadcast_hint(spark, sf001):
+    from fennec.plans.portfolio import funded
+
+    joined = funded(load(spark, sf001, "auto_applications"), load(spark, sf001, "loan_performance"))
+    logical = joined._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in logical and "broadcast" not in logical.lower()
+    for df in (portfolio.default_by_tier(spark, sf001), portfolio.delinquent_loans(spark, sf001)):
+        assert "ResolvedHint" not in df._jdf.queryExecution().analyzed().toString()
