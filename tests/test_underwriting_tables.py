@@ -12,7 +12,7 @@ from fennec.jobs import underwriting as jobs
 from tests import lending_rules as rules
 
 
-def _reference(base: str) -> dict[int, rules.Evaluated]:
+def _brute_force(base: str) -> dict[int, rules.Evaluated]:
     rows = pq.read_table(os.path.join(base, "credit_requests.parquet")).to_pylist()
     out = {}
     for row in rows:
@@ -42,7 +42,7 @@ def tables(request, spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     if not os.path.isdir(base):
         pytest.skip("table folder missing")
-    return base, _reference(base)
+    return base, _brute_force(base)
 
 
 def test_decision_records(spark, tables):
