@@ -128,7 +128,7 @@ def _send(width: int, buckets: int):
 
 
 def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
 
 
 def _unsqueeze(data: bytes) -> bytes:

@@ -22,6 +22,8 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+#: Bytes that are hashed at once, so that the 8-byte values for them stay in the processor's cache.
+_PART = 1 << 18
 
 
 class Words(NamedTuple):
@@ -83,7 +85,7 @@ def _power(base: int, n: int) -> np.ndarray:
     held = _powers.get(base)
     if held is None or len(held) < n:
         with np.errstate(over="ignore"):
-            held = np.full(max(n, SLICE_BYTES * 2), base, dtype=np.uint64)
+            held = np.full(max(n, 2 * _PART), base, dtype=np.uint64)
             held[0] = 1
             np.multiply.accumulate(held, out=held)
         _powers[base] = held
@@ -105,13 +107,19 @@ _FOLDED[65:91] = _BYTE_VALUES[97:123]
 
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each word's bytes; ``fold_case`` ignores the case of A to Z."""
-    if not len(words.starts):
-        return np.zeros(0, np.uint64)
-    n = len(words.data)
-    with np.errstate(over="ignore"):
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_FOLDED if fold_case else _BYTE_VALUES)[words.data] * _power(_BASE, n)[:n], out=sums[1:])
-        return mix((sums[words.ends] - sums[words.starts]) * _power(_INVERSE, n)[words.starts])
+    out, at = np.empty(len(words.starts), np.uint64), 0
+    values = _FOLDED if fold_case else _BYTE_VALUES
+    while at < len(out):
+        base = words.starts[at]
+        to = max(at + 1, int(np.searchsorted(words.ends, base + _PART, side="right")))
+        data = words.data[base : words.ends[to - 1]]
+        with np.errstate(over="ignore"):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values[data] * _power(_BASE, len(data))[: len(data)], out=sums[1:])
+            starts = words.starts[at:to] - base
+            out[at:to] = mix((sums[words.ends[at:to] - base] - sums[starts]) * _power(_INVERSE, len(data))[starts])
+        at = to
+    return out
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
