@@ -13,8 +13,10 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ _BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
 #: Bytes of text in one slice, and for which one bucket of distinct words is made.
-SLICE, PER_BUCKET = 8 << 20, 32 << 20
+SLICE, PER_BUCKET = 8 << 20, 16 << 20
 _encoders: dict[int, object] = {}
 
 
@@ -58,6 +60,7 @@ class _Shared:
     def __init__(self, spark, value):
         self.held = spark.sparkContext.broadcast(value)
         self.id = hash(frozenset(value.items()))
+        self.small = max(value.values(), default=0) < 1 << 16
 
     @property
     def value(self):
@@ -67,7 +70,7 @@ class _Shared:
 def _pack(x: np.ndarray) -> bytes:
     """Compressed 32-bit numbers, byte by byte of their places, as small numbers leave most places empty."""
     flat = np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
-    return len(x).to_bytes(8, "little") + pa.compress(flat, "zstd", asbytes=True)
+    return len(x).to_bytes(8, "little") + pa.Codec("zstd", compression_level=7).compress(flat, asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
@@ -76,71 +79,83 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(4, n).T).view("<u4").ravel()
 
 
-_SENT = "slice bigint, bucket int, lengths binary, body binary"
+_SENT = "slice bigint, bucket int, ordered boolean, lengths binary, body binary"
+_SENT_ARROW = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("ordered", pa.bool_()), ("lengths", pa.binary()), ("body", pa.binary())])
+
+
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
+
+
+def _unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
 def _split(text: str, keep: list[str], buckets: int):
-    """Per slice: one row with its other columns and word order, and one per bucket with distinct words.
+    """Per slice: an ``ordered`` row with its other columns and word order, and a row of distinct words per bucket.
 
     The r-th most common word of bucket b has the number r * buckets + b, so
-    common words have low numbers, which compress well.
+    common words have low numbers; equally common ones stand in alphabetical
+    order.  Both make the rows compress well.  The slice's name includes a
+    digest of its words, so parts of two different attempts never mix.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
         for k, part in enumerate(slices(batches, text, SLICE)):
-            words = [_WORD.findall(x) if x else [] for x in part.column(text).to_pylist()]
-            times: Counter[str] = Counter()
-            for x in words:
-                times.update(x)
-            known = [w for w, _ in times.most_common()]
-            raw = [w.encode() for w in known]
+            seen: defaultdict[str, int] = defaultdict(count().__next__)
+            order = []
+            for x in part.column(text):
+                words = _WORD.findall(x.as_py() or "")
+                order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
+            flat = np.concatenate(order)
+            times = np.bincount(flat, minlength=len(seen))
+            known = sorted(seen)
+            ranked = np.array([seen[w] for w in known], np.int64)
+            common = np.argsort(-times[ranked], kind="stable")
+            raw, ranked = [known[i].encode() for i in common.tolist()], ranked[common]
             ends = np.cumsum([len(w) for w in raw], dtype=np.int64)
             starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-            data = np.frombuffer(b"".join(raw), np.uint8)
-            bucket = (word_hashes(Words(data, starts, ends, starts)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            number = np.empty(len(known), np.int64)
-            number[order] = (np.arange(len(known)) - np.repeat(edges[:-1], np.diff(edges))) * buckets + bucket[order]
-            of = dict(zip(known, number.tolist(), strict=True))
-            flat = np.fromiter((of[w] for x in words for w in x), np.int64, sum(map(len, words)))
-            counts = np.array([len(x) for x in words], np.int64)
-            rest = pa.RecordBatch.from_arrays([part.column(c) for c in keep] + [pa.array(counts)], [*keep, "_words"])
+            data = b"".join(raw)
+            name = int.from_bytes(blake2b(data, digest_size=8, salt=f"{TaskContext.get().partitionId()}.{k}".encode()[:16]).digest(), "little", signed=True)
+            bucket = (word_hashes(Words(np.frombuffer(data, np.uint8), starts, ends, starts)) % np.uint64(buckets)).astype(np.int64)
+            by_bucket = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+            number = np.empty(len(raw), np.int64)
+            number[ranked[by_bucket]] = (np.arange(len(raw)) - np.repeat(edges[:-1], np.diff(edges))) * buckets + bucket[by_bucket]
+            rest = pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array([len(x) for x in order], pa.int64())], [*keep, "_words"])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rest.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(rest)
-            rows = [(first + k, -1, _pack(flat), sink.getvalue().to_pybytes())]
+            rows = [(name, name % buckets, True, _pack(number[flat]), sink.getvalue().to_pybytes())]
             for b in np.flatnonzero(np.diff(edges)).tolist():
-                some = [raw[i] for i in order[edges[b] : edges[b + 1]].tolist()]
-                joined = b"".join(some)
-                rows.append((first + k, b, _pack(np.array([len(w) for w in some])), len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)))
-            yield pa.RecordBatch.from_pylist([dict(zip(("slice", "bucket", "lengths", "body"), r, strict=True)) for r in rows], _schema())
+                some = [raw[i] for i in by_bucket[edges[b] : edges[b + 1]].tolist()]
+                rows.append((name, b, False, _pack(np.array([len(w) for w in some])), _squeeze(b"".join(some))))
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
 
     return run
 
 
-def _schema() -> pa.Schema:
-    return pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("lengths", pa.binary()), ("body", pa.binary())])
-
-
 def _encode_words(held: _Shared):
     """Encode the distinct words of a bucket; each slice gets the ids of its own words in their order."""
 
     def run(table: pa.Table) -> pa.Table:
         encode, known, rows = _encoder(held).encode_ordinary, {}, []
-        for at, bucket, lengths, body in zip(*(table.column(c).to_pylist() for c in ("slice", "bucket", "lengths", "body")), strict=True):
-            joined = pa.decompress(body[8:], int.from_bytes(body[:8], "little"), "zstd", asbytes=True)
-            ends = np.cumsum(_unpack(lengths).astype(np.int64)).tolist()
-            ids = []
+        for name, bucket, ordered, lengths, body in zip(*(table.column(c) for c in _SENT_ARROW.names), strict=True):
+            if ordered.as_py():
+                rows.append((name.as_py(), bucket.as_py(), True, lengths.as_py(), body.as_py()))
+                continue
+            joined, ids = _unsqueeze(body.as_py()), []
+            ends = np.cumsum(_unpack(lengths.as_py()).astype(np.int64)).tolist()
             for a, b in zip([0, *ends[:-1]], ends, strict=True):
                 word = joined[a:b]
                 found = known.get(word)
                 if found is None:
-                    found = known[word] = encode(word.decode())
+                    found = known[word] = np.array(encode(word.decode()), np.uint16 if held.small else np.uint32).tobytes()
                 ids.append(found)
-            rows.append({"slice": at, "bucket": bucket, "lengths": _pack(np.array([len(x) for x in ids])), "body": _pack(np.array([y for x in ids for y in x]))})
-        return pa.Table.from_pylist(rows, _schema())
+            width = 2 if held.small else 4
+            tokens = np.frombuffer(b"".join(ids), f"<u{width}")
+            rows.append((name.as_py(), bucket.as_py(), False, _pack(np.array([len(x) // width for x in ids])), _pack(tokens)))
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
 
     return run
 
@@ -149,21 +164,24 @@ def _assemble(keep: list[str], buckets: int):
     """Put the documents of a slice together from its word order and its words' token ids."""
 
     def run(table: pa.Table) -> pa.Table:
-        words, size, counts, starts, held = None, 0, {}, {}, []
-        for bucket, lengths, body in zip(*(table.column(c).to_pylist() for c in ("bucket", "lengths", "body")), strict=True):
-            if bucket < 0:
-                words, rest = _unpack(lengths).astype(np.int64), pa.ipc.open_stream(body).read_all().combine_chunks()
+        order, size, counts, starts, held = None, 0, {}, {}, []
+        for bucket, ordered, lengths, body in zip(*(table.column(c) for c in ("bucket", "ordered", "lengths", "body")), strict=True):
+            if ordered.as_py():
+                order, rest = _unpack(lengths.as_py()).astype(np.int64), pa.ipc.open_stream(body.as_py()).read_all().combine_chunks()
                 continue
-            counts[bucket] = _unpack(lengths).astype(np.int64)
-            starts[bucket] = size + np.cumsum(counts[bucket]) - counts[bucket]
-            held.append(_unpack(body).astype(np.int32))
+            b = bucket.as_py()
+            counts[b] = _unpack(lengths.as_py()).astype(np.int64)
+            starts[b] = size + np.cumsum(counts[b]) - counts[b]
+            held.append(_unpack(body.as_py()).astype(np.int32))
             size += len(held[-1])
         most = max((len(x) for x in counts.values()), default=0) * buckets
-        count, start = np.zeros(most, np.int64), np.zeros(most, np.int64)
+        length, start = np.zeros(most, np.int64), np.zeros(most, np.int64)
         for b, x in counts.items():
-            count[b : b + len(x) * buckets : buckets], start[b : b + len(x) * buckets : buckets] = x, starts[b]
-        lengths = count[words]
-        tokens = np.concatenate(held or [np.zeros(0, np.int32)])[spans(start[words], lengths)]
+            length[b : b + len(x) * buckets : buckets], start[b : b + len(x) * buckets : buckets] = x, starts[b]
+        if order is None or len(order) and (order.max() >= most or not length[order].all()):
+            raise RuntimeError("a slice of documents changed while it was read again; run the job once more")
+        lengths = length[order]
+        tokens = np.concatenate(held or [np.zeros(0, np.int32)])[spans(start[order], lengths)]
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(rest.column("_words").to_numpy())))]
         return pa.table([*(rest.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))], [*keep, "tokens"])
 
@@ -182,10 +200,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: l
     total = given.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = int(max(1, -(-total // PER_BUCKET)))
     held = _Shared(docs.sparkSession, ranks)
-    sent = given.mapInArrow(_split(text, keep, buckets), _SENT).checkpoint()
-    encoded = sent.where("bucket >= 0").groupBy("bucket").applyInArrow(_encode_words(held), _SENT)
     schema = T.StructType([*(given.schema[c] for c in keep), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    return sent.where("bucket < 0").unionAll(encoded).groupBy("slice").applyInArrow(_assemble(keep, buckets), schema)
+    encoded = given.mapInArrow(_split(text, keep, buckets), _SENT).groupBy("bucket").applyInArrow(_encode_words(held), _SENT)
+    return encoded.groupBy("slice").applyInArrow(_assemble(keep, buckets), schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", column: str = "decoded") -> DataFrame:
