@@ -93,15 +93,29 @@ def round_exact_even(c: Column | str, n: int) -> Column:
     )
 
 
+def lossless(c: Column | str, kind: str) -> Column:
+    """``c`` as a decimal if that changes nothing, else NULL."""
+    cast = _col(c).try_cast(kind)
+    return F.when(cast.cast("double") == _col(c).cast("double"), cast)
+
+
+def sum_of(exact: Column, value: Column) -> Column:
+    """Sum of ``value``: exactly over the rows with ``exact``, its decimal form, and as doubles over the others."""
+    rest = F.when(exact.isNull(), value.cast("double"))
+    whole = F.sum(exact).cast("double")
+    return F.when(F.count(rest) == 0, whole).otherwise(F.coalesce(whole, F.lit(0.0)) + F.sum(rest))
+
+
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
     """Sum doubles exactly as decimals and return a double.
 
     A double sum depends on the order rows reach each partial aggregate, so it
     can differ between runs and partitionings.  Money and ratio columns carry
-    at most a few decimals, so summing them as ``decimal(38, scale)`` is exact
-    and independent of partitioning.  Returns NULL when every input is NULL.
+    at most a few decimals, so their decimal sum is exact.  Values that a
+    ``decimal(28, scale)`` can't hold unchanged, such as NaN, huge numbers or
+    longer fractions, are added as doubles.  NULL when every input is NULL.
     """
-    return F.sum(_col(c).try_cast(f"decimal(28,{scale})")).cast("double")
+    return sum_of(lossless(c, f"decimal(28,{scale})"), _col(c))
 
 
 def exact_mean(c: Column | str, scale: int = 6) -> Column:

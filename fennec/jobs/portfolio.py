@@ -13,7 +13,7 @@ from fennec.plans import portfolio as P
 from fennec.plans import risk_model
 from fennec.plans.curation import portfolio_load as _portfolio_load
 from fennec.plans.curation import write_portfolio_load
-from fennec.session import output_dir
+from fennec.session import run_dir
 from fennec.sources.io import load, table_profile as _table_profile, write_report
 from fennec.sources.schemas import SCHEMAS
 
@@ -36,7 +36,7 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def portfolio_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the funded-loan table, orphan-loan quarantine and key reports."""
-    root = output_dir(spark, "portfolio_load", base_dir)
+    root = run_dir(spark, "portfolio_load", base_dir)
     write_portfolio_load(_portfolio_load(_apps(spark, base_dir), _loans(spark, base_dir)), root)
     return spark.read.parquet(f"{root}/funded_loans")
 
@@ -180,7 +180,7 @@ def portfolio_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     The funded-loan join is written once and every join report reads it,
     so the join runs once.  Returns ``result_set, rows`` per written set.
     """
-    root = output_dir(spark, "portfolio_reports", base_dir)
+    root = run_dir(spark, "portfolio_reports", base_dir)
     apps, loans = _apps(spark, base_dir), _loans(spark, base_dir)
     write_report(P.funded(apps, loans), f"{root}/_funded")
     joined = spark.read.parquet(f"{root}/_funded")

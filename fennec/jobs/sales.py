@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fennec.plans import sales as S
 from fennec.plans.curation import sales_load as _sales_load
-from fennec.session import output_dir
+from fennec.session import run_dir
 from fennec.sources.io import load, write_report
 
 
@@ -25,7 +25,7 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create and fill the typed orders table; quarantine conflicting lines."""
-    return _sales_load(spark, _lines(spark, base_dir), output_dir(spark, "sales_load", base_dir))
+    return _sales_load(spark, _lines(spark, base_dir), run_dir(spark, "sales_load", base_dir), base_dir)
 
 
 def duplicate_order_keys(spark, base_dir):
@@ -126,8 +126,8 @@ def sales_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns ``result_set, rows`` per written set.
     """
-    root = output_dir(spark, "sales_reports", base_dir)
-    orders = _sales_load(spark, _lines(spark, base_dir), f"{root}/_load", table="orders_batch")
+    root = run_dir(spark, "sales_reports", base_dir)
+    orders = _sales_load(spark, _lines(spark, base_dir), f"{root}/_load", base_dir=base_dir)
     parts = []
     for name, build in SALES_REPORTS.items():
         path = f"{root}/{name}"

@@ -3,7 +3,7 @@
 ``base_dir`` is the folder holding the source tables.  ``as_of`` is the
 pricing date (vehicle age); it defaults to 2025-01-01 so that reruns of a
 report reproduce, and ``None`` means today.  Jobs that write do so under
-the session's shared folder (``fennec.session.output_dir``) and return the
+the session's shared folder (``fennec.session.run_dir``) and return the
 table as read back.
 """
 
@@ -19,7 +19,7 @@ from fennec.plans import memos as M
 from fennec.plans import review as R
 from fennec.plans import underwriting as U
 from fennec.plans.curation import request_validation as _request_validation
-from fennec.session import output_dir
+from fennec.session import run_dir
 from fennec.sources.io import load, write_report
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -29,6 +29,11 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "credit_requests")
 
 
+def _decided(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) -> DataFrame:
+    """Every request with all columns of its decision, computed when read."""
+    return U.evaluate(_requests(spark, base_dir), as_of=as_of)
+
+
 def _evaluated(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) -> DataFrame:
     """The underwriting working table, written once and read back.
 
@@ -37,8 +42,8 @@ def _evaluated(spark: SparkSession, base_dir: str, as_of: dt.date | str | None)
     whole decision formula at every level; against the written table it is
     a plain predicate on a Parquet column, pushed into the scan.
     """
-    path = output_dir(spark, "underwriting_work", base_dir)
-    write_report(U.evaluate(_requests(spark, base_dir), as_of=as_of), path)
+    path = run_dir(spark, "underwriting_work", base_dir)
+    write_report(_decided(spark, base_dir, as_of), path)
     return spark.read.parquet(path)
 
 
@@ -86,16 +91,16 @@ def risk_ratios(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def policy_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return (
-        _evaluated(spark, base_dir, as_of)
-        .where(F.col("credit_score").isNotNull())
-        .select("request_id", "flags", F.col("flag_count").cast("int"))
-    )
+    """The breach messages of every request with a score; nothing is written."""
+    scored = U.distinct_requests(_requests(spark, base_dir)).where(F.col("credit_score").isNotNull())
+    return U.policy_flags(U.priced(scored, as_of=as_of)).select("request_id", "flags", F.col("flag_count").cast("int"))
 
 
 def counter_offers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Counter offers for requests that only breach loan-to-value; nothing is written."""
+    flagged = U.policy_flags(U.priced(U.distinct_requests(_requests(spark, base_dir)), as_of=as_of))
     return (
-        _evaluated(spark, base_dir, as_of)
+        U.counter_offers(flagged)
         .where(F.col("only_ltv_breach"))
         .select("request_id", "counter_amount", "viable", "counter_payment", "difference")
     )
@@ -104,25 +109,25 @@ def counter_offers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 def underwrite_applications(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write one decision record per distinct request to the decisions table.
 
-    The table is written in ``overwrite`` mode, so a rerun after a stop
-    leaves exactly one row per request_id.
+    Each run writes a table of its own, so a rerun after a stop has exactly one
+    row per request_id and leaves earlier results readable.
     """
-    path = output_dir(spark, "decisions", base_dir)
-    write_report(U.decision_record(_evaluated(spark, base_dir, as_of)), path)
+    path = run_dir(spark, "decisions", base_dir)
+    write_report(U.decision_record(_decided(spark, base_dir, as_of)), path)
     return spark.read.parquet(path)
 
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the quarantined request_ids with their problems."""
-    path = output_dir(spark, "request_quarantine", base_dir)
+    path = run_dir(spark, "request_quarantine", base_dir)
     write_report(_request_validation(_requests(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
 def decision_facts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the decision fact table that the decision reports read."""
-    path = output_dir(spark, "decision_facts", base_dir)
-    write_report(D.decision_facts(_evaluated(spark, base_dir, as_of)), path)
+    path = run_dir(spark, "decision_facts", base_dir)
+    write_report(D.decision_facts(_decided(spark, base_dir, as_of)), path)
     return spark.read.parquet(path)
 
 
@@ -164,7 +169,7 @@ def manual_review_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     The reviewed set is written once as a working table; the review rows and
     the memo texts are both projected from it, so underwriting runs once.
     """
-    root = output_dir(spark, "manual_review", base_dir)
+    root = run_dir(spark, "manual_review", base_dir)
     work = f"{root}/reviewed"
     write_report(_reviewed(spark, base_dir, as_of), work)
     reviewed = spark.read.parquet(work)
@@ -186,7 +191,7 @@ def review_memos(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def credit_memo_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Render a credit memo per decided request and write the memos as text files."""
-    root = output_dir(spark, "credit_memos", base_dir)
+    root = run_dir(spark, "credit_memos", base_dir)
     memos = M.credit_memo(_evaluated(spark, base_dir, as_of), as_of)
     write_report(memos, f"{root}/table")
     table = spark.read.parquet(f"{root}/table")

@@ -67,15 +67,17 @@ def running_total(
 
     The key is ``order_by`` ascending with NULLs first; rows with equal keys
     share one total, as with the default ``RANGE`` frame.  Values are summed
-    exactly as integers in units of ``10**-scale`` (they must carry at most
-    ``scale`` decimals, as money does); NULL values add nothing.
+    exactly as integers in units of ``10**-scale``; a value with more than
+    ``scale`` decimals is an error.  NULL values add nothing.
     """
     p = _partitions(df, num_partitions)
     factor = 10**scale
     sort_cols = [F.col(c).asc_nulls_first() for c in order_by]
-    units = F.coalesce(F.rint(F.col(value).cast("double") * F.lit(float(factor))), F.lit(0.0)).cast(
-        "long"
-    )
+    given = F.col(value).cast("double")
+    rounded = F.rint(given * F.lit(float(factor)))
+    fits = (rounded / F.lit(float(factor)) == given) & ~F.isnan(given)
+    wrong = F.raise_error(F.lit(f"{value} has values with more than {scale} decimals")).cast("long")
+    units = F.when(given.isNull(), F.lit(0)).when(fits, rounded.cast("long")).otherwise(wrong)
     ranged = (
         df.withColumn("_units", units)
         .repartitionByRange(p, *sort_cols)

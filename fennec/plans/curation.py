@@ -8,6 +8,7 @@ that reads it.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,18 +54,19 @@ def write_portfolio_load(result: PortfolioLoad, out_dir: str) -> None:
     write_report(result.repeated_loan_ids, f"{out_dir}/repeated_loan_ids")
 
 
-def sales_load(spark: SparkSession, lines: DataFrame, out_dir: str, table: str = "orders") -> DataFrame:
-    """Load order lines into the typed ``orders`` table and quarantine conflicts.
+def sales_load(spark: SparkSession, lines: DataFrame, out_dir: str, base_dir: str) -> DataFrame:
+    """Load order lines into the typed orders table and quarantine conflicts.
 
-    The table is declared once (``CREATE TABLE IF NOT EXISTS``) at
-    ``out_dir/orders``; the loaded rows overwrite it, so loading the same
-    input again leaves it unchanged.  Lines of conflicting order_ids go to
-    ``out_dir/quarantine``.  Returns the table as read back.
+    The catalog table is named ``orders_`` and a digest of the input folder, so
+    inputs never mix.  It is declared once and points at the newest load; an
+    earlier load's files stay readable.  Lines of conflicting order_ids go to
+    ``out_dir/quarantine``.  Returns the loaded rows.
     """
-    location = f"{out_dir}/{table}"
+    location, table = f"{out_dir}/orders", f"orders_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
     create_table(spark, table, location, BIKE_ORDERS)
     load_orders(lines).write.mode("overwrite").format("parquet").save(location)
     write_report(quarantined_lines(lines), f"{out_dir}/quarantine")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return spark.read.schema(BIKE_ORDERS).parquet(location)
 

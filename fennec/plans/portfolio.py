@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from fennec.functions.rounding import (
     exact_mean,
     exact_sum,
+    lossless,
     round_exact_even,
     round_half_up,
     round_scaled_even,
+    sum_of,
 )
 from fennec.operators.boxstats import approx_quartiles, box_stats
 from fennec.operators.histogram import histogram
@@ -72,8 +74,8 @@ def _sql_count(cond: Column) -> Column:
 
 
 def _sql_rate(cond: Column) -> Column:
-    """Share of rows meeting ``cond`` times 100, as ``AVG(CASE ...) * 100``."""
-    return F.avg(_flag(cond).cast("double")) * F.lit(100.0)
+    """100 times the rows meeting ``cond``, divided by all rows; multiplied first, so that ties round right."""
+    return F.try_divide(F.sum(_flag(cond)) * F.lit(100.0), F.count(F.lit(1)))
 
 
 def funded(apps: DataFrame, loans: DataFrame) -> DataFrame:
@@ -269,9 +271,8 @@ def delinquent_loans(joined: DataFrame, min_days: int = 30) -> DataFrame:
 def _interest_income() -> Column:
     """Exact sum of ``monthly_payment * term_months - loan_amount``."""
     term = F.col("term_months").cast("decimal(10,0)")
-    payment = F.col("monthly_payment").try_cast("decimal(20,4)")
-    amount = F.col("loan_amount").try_cast("decimal(20,4)")
-    return F.sum(payment * term - amount).cast("double")
+    exact = lossless("monthly_payment", "decimal(20,4)") * term - lossless("loan_amount", "decimal(20,4)")
+    return sum_of(exact, F.col("monthly_payment") * F.col("term_months") - F.col("loan_amount"))
 
 
 def projected_interest(joined: DataFrame) -> DataFrame:
@@ -453,8 +454,7 @@ def approval_split(apps: DataFrame) -> DataFrame:
         F.count_if(F.col("decision") == APPROVED).cast("bigint").alias("approved"),
     ).withColumn("declined", F.col("total") - F.col("approved"))
     def share(c: str) -> Column:
-        ratio = F.try_divide(F.col(c).cast("double"), F.col("total").cast("double"))
-        return round_exact_even(ratio * F.lit(100.0), 1)
+        return round_exact_even(F.try_divide(F.col(c) * F.lit(100.0), F.col("total")), 1)
 
     return agg.select(
         "total", "approved", "declined",
@@ -468,14 +468,13 @@ def tier_stats(apps: DataFrame) -> DataFrame:
     agg = apps.where(F.col("credit_tier").isin(*PORTFOLIO_TIERS)).groupBy("credit_tier").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("decision") == APPROVED).cast("bigint").alias("approved"),
-        F.avg(_flag(F.col("decision") == APPROVED).cast("double")).alias("_share"),
         F.avg(F.col("credit_score").cast("double")).alias("_score"),
         exact_mean("interest_rate").alias("_rate"),
     ).select(
         "credit_tier",
         "total",
         "approved",
-        round_scaled_even(F.col("_share") * F.lit(100.0), 2).alias("approval_pct"),
+        round_scaled_even(F.col("approved") * F.lit(100.0) / F.col("total"), 2).alias("approval_pct"),
         round_scaled_even("_score", 2).alias("avg_score"),
         round_scaled_even("_rate", 2).alias("avg_rate"),
     )
@@ -508,7 +507,7 @@ def tier_default_stats(joined: DataFrame) -> DataFrame:
     ).withColumn(
         "default_rate_pct",
         round_scaled_even(
-            (F.col("defaults") / F.col("funded_loans").cast("double")) * F.lit(100.0), 2
+            F.col("defaults") * F.lit(100.0) / F.col("funded_loans"), 2
         ),
     )
     return _on_tier_list(agg)
@@ -525,7 +524,7 @@ def status_summary(loans: DataFrame) -> DataFrame:
         "status",
         "count",
         round_scaled_even("_balance", 2).alias("total_balance"),
-        round_scaled_even((F.col("count") / total.cast("double")) * F.lit(100.0), 2).alias("pct"),
+        round_scaled_even(F.col("count") * F.lit(100.0) / total, 2).alias("pct"),
     ).orderBy(F.col("count").desc())
 
 
@@ -552,7 +551,7 @@ def ltv_risk(joined: DataFrame) -> DataFrame:
         )
         .withColumn(
             "default_rate_pct",
-            round_scaled_even((F.col("defaults") / F.col("loans").cast("double")) * F.lit(100.0), 2),
+            round_scaled_even(F.col("defaults") * F.lit(100.0) / F.col("loans"), 2),
         )
         .orderBy("_order")
         .drop("_order")

@@ -23,26 +23,26 @@ ORDER_COLUMNS = [f.name for f in BIKE_ORDERS.fields]
 
 
 def order_versions(lines: DataFrame) -> DataFrame:
-    """Distinct whole rows with ``_versions``: how many distinct rows share the order_id."""
-    per_key = Window.partitionBy("order_id")
-    return (
-        lines.repartition("order_id")
-        .distinct()
-        .withColumn("_versions", F.count(F.lit(1)).over(per_key))
-    )
+    """One row per order_id with ``_same``: whether all its rows are copies of each other.
+
+    Only the key, a digest of the whole row and the columns that a report uses
+    are shuffled, after a partial aggregate; unused columns are pruned.
+    """
+    values = [F.col(c) for c in ORDER_COLUMNS]
+    row = F.xxhash64(*values, *(v.isNull() for v in values))
+    others = [F.first(c).alias(c) for c in ORDER_COLUMNS if c != "order_id"]
+    grouped = lines.withColumn("_row", row).groupBy("order_id").agg((F.min("_row") == F.max("_row")).alias("_same"), *others)
+    return grouped.select(*ORDER_COLUMNS, "_same")
 
 
 def load_orders(lines: DataFrame) -> DataFrame:
     """The loaded orders: one row per order_id whose copies are all identical."""
-    return order_versions(lines).where(F.col("_versions") == 1).drop("_versions")
+    return order_versions(lines).where("_same").drop("_same")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Every raw line of an order_id that has conflicting versions."""
-    conflicted = (
-        order_versions(lines).where(F.col("_versions") > 1).select("order_id").distinct()
-    )
-    return lines.join(conflicted, "order_id", "left_semi")
+    return lines.join(order_versions(lines).where("not _same").select("order_id"), "order_id", "left_semi")
 
 
 def duplicate_order_keys(lines: DataFrame) -> DataFrame:
@@ -83,13 +83,12 @@ def revenue_by_country(orders: DataFrame) -> DataFrame:
     agg = orders.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("order_qty").cast("bigint").alias("total_units"),
-        F.sum(F.col("revenue").try_cast("decimal(28,6)")).alias("_revenue_dec"),
+        exact_sum("revenue").alias("_revenue"),
         _money("net_revenue").alias("total_net_revenue"),
         round_half_up(exact_mean("revenue"), 2).alias("avg_order_value"),
-    ).withColumn("_revenue", F.col("_revenue_dec").cast("double"))
-    # The grand total is the exact sum of the per-country sums, taken from
-    # the aggregate (one row per country) rather than a second scan.
-    grand = F.sum("_revenue_dec").over(Window.partitionBy()).cast("double")
+    )
+    # The grand total comes from the aggregate (one row per country) rather than a second scan.
+    grand = F.sum("_revenue").over(Window.partitionBy())
     return agg.select(
         "country",
         "total_orders",

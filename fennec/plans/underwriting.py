@@ -7,8 +7,8 @@ request once (``distinct_requests``), no Python UDF, and the policy enters
 as folded literals.
 
 Numbers stored in a decision record are rounded half to even on the exact
-binary value (``round_exact_even``), the rule of the original per-applicant
-calculator; flag tests always compare the unrounded values.
+binary value (``round_exact_even``); flag tests always compare the unrounded
+values.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def price_loans(
     """Add ``term``, the term, LTV and age premiums, ``ltv`` and ``rate``.
 
     ``term`` is ``term_months`` with NULL meaning the policy default.  The
-    rate adds base, tier, term, LTV and age premiums left to right, so the
-    doubles equal the per-applicant calculator's.  Any NULL part, or an LTV
+    rate adds base, tier, term, LTV and age premiums left to right, so
+    that equal requests have equal doubles.  Any NULL part, or an LTV
     with a zero vehicle value, leaves the rate NULL.
     """
     if "tier_premium" not in df.columns:
@@ -284,12 +284,12 @@ def input_problems(df: DataFrame) -> Column:
     """Names of the inputs that make a request impossible to underwrite."""
     checks = [
         ("credit_score", F.col("credit_score").isNull()),
-        ("annual_income", F.coalesce(F.col("annual_income") <= 0, F.lit(True))),
+        ("annual_income", F.coalesce(F.col("annual_income") == 0, F.lit(True))),
         ("existing_monthly_debt", F.col("existing_monthly_debt").isNull()),
         ("loan_amount_requested", F.col("loan_amount_requested").isNull()),
-        ("vehicle_value", F.coalesce(F.col("vehicle_value") <= 0, F.lit(True))),
+        ("vehicle_value", F.coalesce(F.col("vehicle_value") == 0, F.lit(True))),
         ("vehicle_year", F.col("vehicle_year").isNull()),
-        ("term_months", F.coalesce(F.col("term_months") <= 0, F.lit(False))),
+        ("term_months", F.coalesce(F.col("term_months") == 0, F.lit(False))),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
@@ -298,8 +298,8 @@ def decide(df: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Apply the decision rules to flagged, countered requests.
 
     First matching rule: NULL score (no decision, ``input_error``); score
-    below the floor (hard decline); no tier; unusable inputs (declined as
-    unclassifiable, with ``input_error``); no flags (approve the request);
+    below the floor (hard decline); no tier; unusable inputs (no decision
+    either, with ``input_error``); no flags (approve the request);
     only an LTV breach with a counter below the viable share (decline); only
     an LTV breach (conditional approval at the counter); otherwise decline
     with the flags as the reason.
@@ -320,7 +320,7 @@ def decide(df: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> DataFrame:
     staged = staged.withColumn("rule", rule)
     r = F.col("rule")
     decision = (
-        F.when(r == "no_score", F.lit(None).cast("string"))
+        F.when(r.isin("no_score", "invalid"), F.lit(None).cast("string"))
         .when(r == "clean", F.lit(APPROVE))
         .when(r == "counter", F.lit(CONDITIONAL))
         .otherwise(F.lit(DECLINE))
@@ -333,7 +333,7 @@ def decide(df: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> DataFrame:
                 F.lit(f" below minimum threshold of {policy.hard_decline_score}"),
             ),
         )
-        .when(r.isin("no_tier", "invalid"), F.lit(UNCLASSIFIED_REASON))
+        .when(r == "no_tier", F.lit(UNCLASSIFIED_REASON))
         .when(r == "not_viable", F.lit(NOT_VIABLE_REASON))
         .when(r == "breach", F.array_join("flags", "; "))
     )

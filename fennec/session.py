@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,14 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, tables go to the session's warehouse folder, the
-    place the cluster keeps managed tables.  Every executor must be able to
-    reach it, so it is never a machine-local temporary folder.
+    when neither is set, a local session uses its warehouse folder, and any
+    other raises an error, as its executors may not reach that folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -82,3 +85,8 @@ def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     name = os.path.basename(base_dir.rstrip("/")) or "input"
     digest = hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:10]
     return job_dir(spark, job, f"{name}-{digest}")
+
+
+def run_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """A new output folder for one run, so that no later run changes what this one returns."""
+    return f"{output_dir(spark, job, base_dir)}/run-{uuid.uuid4().hex[:12]}"

@@ -82,5 +82,9 @@ def test_tier_summary(spark, sf001, facts):
             assert r[field] == pytest.approx(exp, abs=1e-9)
 
 
-def test_decision_counts_add_up(facts):
-    assert pd.Series(facts.decision).isna().sum() == facts.credit_score.isna().sum()
+def test_decision_counts_add_up(facts, sf001):
+    raw = pd.read_parquet(f"{sf001}/credit_requests.parquet").drop_duplicates("request_id")
+    needed = raw[["existing_monthly_debt", "loan_amount_requested", "vehicle_year"]].isna().any(axis=1)
+    unusable = needed | (raw[["annual_income", "vehicle_value"]].fillna(0) == 0).any(axis=1) | (raw.term_months == 0)
+    undecided = raw.credit_score.isna() | unusable & raw.credit_score.between(500, 850)
+    assert pd.Series(facts.decision).isna().sum() == undecided.sum()

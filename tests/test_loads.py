@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow.parquet as pq
@@ -15,17 +16,19 @@ from fennec.sources.schemas import BIKE_ORDERS
 
 def test_sales_load_rerun_adds_nothing(spark, scratch, odd_dir):
     lines = load(spark, odd_dir, "bike_orders")
-    first = sales_load(spark, lines, scratch, table="orders_rerun")
+    first = sales_load(spark, lines, f"{scratch}/first", scratch)
     n = first.count()
-    again = sales_load(spark, lines, scratch, table="orders_rerun")
-    assert again.count() == n == again.select("order_id").distinct().count()
+    again = sales_load(spark, lines, f"{scratch}/again", scratch)
+    assert first.count() == again.count() == n == again.select("order_id").distinct().count()
     raw = pq.read_table(os.path.join(odd_dir, "bike_orders.parquet")).to_pandas()
     versions = raw.drop_duplicates().groupby("order_id").size()
     assert n == (versions == 1).sum()
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "again", "quarantine"))
     conflicted = set(versions[versions > 1].index)
     assert {r.order_id for r in quarantine.select("order_id").distinct().collect()} == conflicted
-    assert spark.table("orders_rerun").count() == n
+    table = next(t.name for t in spark.catalog.listTables() if t.name.endswith(hashlib.sha1(scratch.encode()).hexdigest()[:10]))
+    assert spark.table(table).count() == n
+    assert spark.table(table).inputFiles()[0].startswith(f"file://{scratch}/again")
 
 
 def test_duplicate_keys_tell_copies_from_conflicts(spark, odd_dir):

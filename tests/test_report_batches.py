@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def _rows(df):
 def test_batch_result_sets_equal_single_reports(spark, sf0001, batch, single, folder):
     counts = {r["result_set"]: r["rows"] for r in batch(spark, sf0001).collect()}
     assert counts
-    root = output_dir(spark, folder, sf0001)
+    root = max(Path(output_dir(spark, folder, sf0001).removeprefix("file:")).iterdir(), key=lambda p: p.stat().st_mtime)
     for name, rows in counts.items():
         written = spark.read.parquet(f"{root}/{name}")
         alone = getattr(single, name)(spark, sf0001)

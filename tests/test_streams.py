@@ -15,7 +15,7 @@ import pytest
 from fennec.plans import sales, underwriting
 from fennec.sources.io import load
 from fennec.streaming.monthly_sales_stream import monthly_totals, start_monthly_sales_stream
-from fennec.streaming.underwrite_stream import ORDERED_SOURCE_LATENESS, start_underwrite_stream
+from fennec.streaming.underwrite_stream import start_underwrite_stream
 
 AS_OF = "2025-01-01"
 
@@ -86,7 +86,7 @@ def test_monthly_sales_stream_retracts_late_conflicts(spark, scratch, odd_dir):
     assert _rows(streamed, "year_month") == _rows(batch, "year_month")
 
 
-def test_bounded_dedup_on_an_arrival_ordered_source(spark, scratch, sf001):
+def test_dedup_on_an_arrival_ordered_source(spark, scratch, sf001):
     table = pq.read_table(os.path.join(sf001, "credit_requests.parquet"))
     parts = _slices(table, 3)
     src, sink, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
@@ -95,7 +95,7 @@ def test_bounded_dedup_on_an_arrival_ordered_source(spark, scratch, sf001):
         _write(src, f"part-{i}.parquet", part)
     _write(src, "part-9.parquet", parts[0].slice(0, 40))
     q = start_underwrite_stream(
-        spark, src, sink, ck, AS_OF, max_files_per_trigger=1, lateness=ORDERED_SOURCE_LATENESS
+        spark, src, sink, ck, AS_OF, max_files_per_trigger=1
     )
     q.awaitTermination()
     streamed = spark.read.parquet(sink)
