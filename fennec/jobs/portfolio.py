@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fennec.plans import portfolio as P
 from fennec.plans import risk_model
+from fennec.plans import servicing as V
 from fennec.plans.curation import portfolio_load as _portfolio_load
 from fennec.plans.curation import write_portfolio_load
 from fennec.session import run_dir
-from fennec.sources.io import load, table_profile as _table_profile, write_report
-from fennec.sources.schemas import SCHEMAS
+from fennec.sources.io import load, load_table, table_path, table_profile as _table_profile, write_report
+from fennec.sources.schemas import LOAN_STATUS_HISTORY, SCHEMAS
 
 
 def _apps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,9 +150,62 @@ def funded_by_state(spark, base_dir):
     return P.funded_by_state(_apps(spark, base_dir))
 
 
+def _fitted(spark: SparkSession, root: str, frame: DataFrame) -> tuple[risk_model.RiskModel, DataFrame]:
+    """Write the features once, as fitting reads them many times, and the held-out area under the ROC curve beside them."""
+    write_report(frame, f"{root}/features")
+    features = spark.read.parquet(f"{root}/features")
+    fitted = risk_model.train_default_model(features)
+    write_report(spark.createDataFrame([(fitted.held_out_auc,)], "area_under_roc double"), f"{root}/ranking_quality")
+    return fitted, features
+
+
 def default_risk_model(spark, base_dir):
     """Train the default model on funded loans and score every one of them."""
-    return risk_model.default_risk_model(_joined(spark, base_dir))
+    fitted, features = _fitted(spark, run_dir(spark, "default_risk_model", base_dir), risk_model.model_frame(_joined(spark, base_dir)))
+    return risk_model.score_loans(fitted.model, features)
+
+
+def default_model_validation(spark, base_dir, split_date: str = "2024-01-01"):
+    """Learn from loans funded before ``split_date`` and compare predicted with observed defaults of the newer ones.
+
+    The table ``ranking_quality`` beside the scores tells how well they rank the newer loans.
+    """
+    root = run_dir(spark, "default_model_validation", base_dir)
+    newer = F.col("funded_date") >= F.lit(split_date).cast("date")
+    fitted, features = _fitted(spark, root, risk_model.model_frame(_joined(spark, base_dir).where(newer.isNotNull()), newer))
+    scored = risk_model.score_loans(fitted.model, features.where("held_out")).withColumn("row", F.monotonically_increasing_id())
+    write_report(scored, f"{root}/scores")
+    return risk_model.risk_deciles(spark.read.parquet(f"{root}/scores"))
+
+
+def tier_migration(spark, base_dir):
+    return P.tier_migration(_apps(spark, base_dir))
+
+
+def scheduled_cash_flow(spark, base_dir):
+    """Payments due per month; loans without a schedule are written to ``unscheduled_loans``."""
+    joined = _joined(spark, base_dir)
+    write_report(V.unscheduled_loans(joined), f"{run_dir(spark, 'scheduled_cash_flow', base_dir)}/unscheduled_loans")
+    return V.scheduled_cash_flow(joined)
+
+
+def servicing_history_load(spark, base_dir):
+    """Write the clean status history, and rejected reports with the reason."""
+    root = run_dir(spark, "servicing_history", base_dir)
+    history = load_table(spark, table_path(base_dir, "loan_status_history"), "loan_status_history", schema=LOAN_STATUS_HISTORY)
+    write_report(V.checked_history(history, _loans(spark, base_dir)), f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    write_report(V.clean_history(checked), f"{root}/history")
+    write_report(checked.where("reason is not null"), f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/history")
+
+
+def delinquency_roll_rates(spark, base_dir):
+    return V.delinquency_roll_rates(servicing_history_load(spark, base_dir))
+
+
+def vintage_default_curve(spark, base_dir):
+    return V.vintage_default_curve(_loans(spark, base_dir), servicing_history_load(spark, base_dir))
 
 
 # The fifteen result sets of the portfolio report script, in script order.

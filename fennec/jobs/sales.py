@@ -141,3 +141,15 @@ def sales_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def customer_repeat_rate(spark, base_dir):
+    return S.customer_repeat_rate(_orders(spark, base_dir))
+
+
+def models_bought_together(spark, base_dir):
+    return S.models_bought_together(_orders(spark, base_dir))
+
+
+def ship_time_percentiles(spark, base_dir):
+    return S.ship_time_percentiles(_orders(spark, base_dir))

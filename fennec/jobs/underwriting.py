@@ -10,6 +10,7 @@ table as read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,3 +198,18 @@ def credit_memo_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -
     table = spark.read.parquet(f"{root}/table")
     write_report(table.select("memo"), f"{root}/text", fmt="text")
     return table
+
+
+def approval_rate_by_channel_month(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return D.approval_rate_by_channel_month(_decided(spark, base_dir, as_of))
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return D.late_arrival_report(_decided(spark, base_dir, as_of))
+
+
+def policy_change_impact(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, new_base_rate: float = 0.065) -> DataFrame:
+    """Decide every request under the present and a changed base rate, and compare."""
+    changed = replace(U.DEFAULT_POLICY, base_rate=new_base_rate)
+    requests = _requests(spark, base_dir)
+    return D.policy_change_impact(*(U.underwrite(requests, policy, as_of) for policy in (U.DEFAULT_POLICY, changed)))

@@ -2,8 +2,8 @@
 
 A window with ``ORDER BY`` but no ``PARTITION BY`` runs in a single task,
 and a window partitioned by a handful of keys runs one task per key, so a
-hot key holding a third of the rows would sit in one task.  Both operators
-here spread the ordered work evenly instead:
+hot key holding a third of the rows would sit in one task.  ``rank_within``
+ranks counts per value instead.  ``running_total`` spreads the ordered work:
 
 1. range-partition the rows on the full sort key (Spark samples the key, so
    even a hot group is split across tasks; equal keys stay together);
@@ -127,90 +127,44 @@ def running_total(
     )
 
 
-def rank_within(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
+def rank_within(df: DataFrame, group: str, value: str, out: str, band: float = 1000.0) -> DataFrame:
     """Add ``out`` = 1 + rows of the same ``group`` with a strictly larger ``value``.
 
     Equal values share a rank and the next rank skips (SQL ``RANK`` over
     ``value`` descending, NULLs last).  A NULL group is a group of its own.
-    """
-    p = _partitions(df, num_partitions)
-    sort_cols = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last()]
-    ranged = df.repartitionByRange(p, *sort_cols).withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_group = None
-        prev_value = None
-        seen = 0
-        prev_rank = 0
-        started = False
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            g = _key_frame(pdf, [group])
-            v = pdf[value].astype(object).where(pdf[value].notna(), _NULL_KEY)
-            new_group = _new_run(g)
-            new_val = new_group | _new_run(v.to_frame())
-            if started:
-                new_group[0] = g.iloc[0, 0] != prev_group
-                new_val[0] = bool(new_group[0]) or v.iloc[0] != prev_value
-            pos = np.arange(n)
-            group_start = np.maximum.accumulate(np.where(new_group, pos, 0))
-            carried = (group_start == 0) & (not new_group[0])
-            cnt_before = pos - group_start + np.where(carried, seen, 0)
-            tie_start = np.maximum.accumulate(np.where(new_val, pos, 0))
-            rank = cnt_before[tie_start] + 1
-            if started and not new_val[0]:
-                rank = np.where(tie_start == 0, prev_rank, rank)
-            out_pdf = pdf.copy()
-            out_pdf["_local"] = rank.astype(np.int64)
-            prev_group = g.iloc[-1, 0]
-            prev_value = v.iloc[-1]
-            seen = int(cnt_before[-1]) + 1
-            prev_rank = int(rank[-1])
-            started = True
-            yield out_pdf
 
-    scanned = ranged.sortWithinPartitions(*sort_cols).mapInPandas(local, schema)
-    counts = scanned.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        F.col("_pid").alias("_opid"),
-        F.col(group).alias("_ogroup"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-    )
-    cond = (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup"))
-    return (
-        scanned.join(offsets, cond)
-        .withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_opid", "_ogroup", "_before")
-    )
+    Only counts are ranked: rows are counted per distinct value, and values
+    fall into bands of width ``band``.  One window runs inside each band, one
+    over the bands' totals, and the ranks are joined back by value.  Adaptive
+    execution splits the join of a value that very many rows share.
+    """
+    place = F.floor(F.nanvl(F.col("_value").cast("double"), F.lit(float("inf"))) / band)
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_band", place)
+    earlier = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_group", "_band").orderBy(F.col("_value").desc_nulls_last()).rowsBetween(*earlier)
+    above = Window.partitionBy("_in").orderBy(F.col("_of").desc_nulls_last()).rowsBetween(*earlier)
+    bands = counts.groupBy(F.col("_group").alias("_in"), F.col("_band").alias("_of")).agg(F.sum("_n").alias("_total"))
+    bands = bands.select("_in", "_of", F.coalesce(F.sum("_total").over(above), F.lit(0)).alias("_above"))
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    ranked = ranked.join(bands, F.col("_group").eqNullSafe(F.col("_in")) & F.col("_band").eqNullSafe(F.col("_of")))
+    ranks = ranked.select("_group", "_value", (F.col("_above") + F.col("_before") + 1).alias(out))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))
+    return df.join(ranks, same).drop("_group", "_value")
 
 
 def attach_group_mean(
-    df: DataFrame, group: str, value: str, out: str, scale: int = 6
+    df: DataFrame, group: str, value: str, out: str, scale: int = 6, over: DataFrame | None = None, parts: int = 64
 ) -> DataFrame:
-    """Add ``out`` = mean of ``value`` over the row's ``group``.
+    """Add ``out`` = mean of ``value`` over the rows of ``over`` (default: ``df``) in the row's ``group``.
 
-    Instead of a window partitioned by the group (one task per group), the
-    means are a partial aggregate with one row per group, joined back on a
-    NULL-safe key.  Adaptive execution broadcasts the means when their
-    measured size is small and otherwise splits a skewed group's join.
-    The mean is an exact decimal sum divided by the count.
+    The means are a partial aggregate with one row per group, joined back on a
+    NULL-safe key.  Each group is dealt into ``parts`` parts by a hash of the row
+    and each part has its copy of the mean, so a group that holds most rows is
+    spread over many tasks.  The mean is an exact decimal sum divided by the count.
     """
-    means = df.groupBy(group).agg(exact_mean(value, scale).alias(out)).withColumnRenamed(
-        group, "_mgroup"
-    )
-    return (
-        df.join(means, F.col(group).eqNullSafe(F.col("_mgroup")))
-        .drop("_mgroup")
-    )
+    means = (df if over is None else over).groupBy(F.col(group).alias("_mgroup")).agg(exact_mean(value, scale).alias(out))
+    means = means.withColumn("_mpart", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
+    dealt = df.withColumn("_part", part)
+    return dealt.join(means, F.col(group).eqNullSafe(F.col("_mgroup")) & (F.col("_part") == F.col("_mpart"))).drop("_mgroup", "_part", "_mpart")

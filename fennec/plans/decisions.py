@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fennec.functions.rounding import exact_mean, round_exact_even, round_scaled_even
+from fennec.functions.rounding import exact_mean, exact_sum, round_exact_even, round_scaled_even
 from fennec.operators.histogram import histogram
 from fennec.plans.policy import DEFAULT_POLICY, LendingPolicy
 from fennec.plans.underwriting import APPROVE, CONDITIONAL, DECLINE
@@ -160,3 +160,44 @@ def tier_summary(facts: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> Da
         .orderBy("tier_order")
         .drop("tier_order")
     )
+
+
+def _submission_month() -> Column:
+    """The UTC month of ``submitted_at``, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds("submitted_at") / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+
+
+def approval_rate_by_channel_month(evaluated: DataFrame) -> DataFrame:
+    """Requests, approvals and declines per intake channel and submission month."""
+    decision = F.col("decision")
+    counts = evaluated.groupBy("channel", _submission_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(decision.isin(*APPROVALS)).alias("approvals"),
+        F.count_if(decision == DECLINE).alias("declines"),
+    )
+    return counts.withColumn("approval_rate_pct", F.try_divide(F.col("approvals") * F.lit(100.0), F.col("approvals") + F.col("declines")))
+
+
+def late_arrival_report(evaluated: DataFrame) -> DataFrame:
+    """Requests received more than 24 hours after submission, with their decisions."""
+    late = F.unix_micros("received_at") - F.unix_micros("submitted_at") > 86_400_000_000
+    decision = F.col("decision")
+    return evaluated.where(late).groupBy("channel", _submission_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("late_requests"),
+        F.count_if(decision == APPROVE).alias("approve"),
+        F.count_if(decision == CONDITIONAL).alias("conditional_approve"),
+        F.count_if(decision == DECLINE).alias("decline"),
+        F.count_if(decision.isNull()).alias("undecided"),
+    )
+
+
+def policy_change_impact(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How decisions and approved amounts move between two decision records of the same requests."""
+    new = second.select("request_id", F.col("decision").alias("new_decision"), F.col("approved_amount").alias("_new"))
+    joined = first.withColumnRenamed("decision", "old_decision").join(new.withColumnRenamed("request_id", "_id"), F.col("request_id").eqNullSafe(F.col("_id")))
+    return joined.groupBy("credit_tier", "old_decision", "new_decision").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(exact_sum("approved_amount"), F.lit(0.0)).alias("old_approved_amount"),
+        F.coalesce(exact_sum("_new"), F.lit(0.0)).alias("new_approved_amount"),
+    )

@@ -306,18 +306,17 @@ def state_distribution(apps: DataFrame) -> DataFrame:
     )
 
 
-def loan_rank_in_tier(apps: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def loan_rank_in_tier(apps: DataFrame) -> DataFrame:
     """Approved rows ranked by amount within their stored tier, with the tier mean.
 
-    The rank is computed by :func:`rank_within` (range-partitioned, so a tier
-    holding most rows still spreads over many tasks) and the mean by an
-    aggregate joined back, never by a window per tier.
+    Neither the rank nor the mean uses a window over a whole tier.  Equal ranks
+    are ordered by application, so a very common amount is sorted in parts.
     """
     approved = apps.where(F.col("decision") == APPROVED).select(
         "application_id", "credit_tier", "loan_amount", "credit_score"
     )
-    ranked = rank_within(approved, "credit_tier", "loan_amount", "rank_in_tier", num_partitions)
-    with_mean = attach_group_mean(ranked, "credit_tier", "loan_amount", "_tier_mean")
+    ranked = rank_within(approved, "credit_tier", "loan_amount", "rank_in_tier")
+    with_mean = attach_group_mean(ranked, "credit_tier", "loan_amount", "_tier_mean", over=approved)
     return with_mean.select(
         "application_id",
         "credit_tier",
@@ -325,7 +324,7 @@ def loan_rank_in_tier(apps: DataFrame, num_partitions: int | None = None) -> Dat
         "credit_score",
         "rank_in_tier",
         round_half_up("_tier_mean", 2).alias("tier_avg_loan"),
-    ).orderBy(F.col("credit_tier").asc_nulls_first(), "rank_in_tier")
+    ).orderBy(F.col("credit_tier").asc_nulls_first(), "rank_in_tier", "application_id")
 
 
 def running_funded_total(joined: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -444,6 +443,13 @@ def tier_label_audit(apps: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) ->
     )
 
 
+def tier_migration(apps: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Applications per month, stored tier and policy tier, NULLs included as values."""
+    month = F.date_format("application_date", "yyyy-MM").alias("month")
+    policy_tier = policy.tier_field(F.col("credit_score"), "name").alias("policy_tier")
+    return apps.groupBy(month, "credit_tier", policy_tier).agg(F.count(F.lit(1)).alias("applications"))
+
+
 # ---------------------------------------------------------- notebook analyses
 
 

@@ -16,9 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fennec.operators.ordered import running_total
+
 NUMERIC_FEATURES = [
     "credit_score", "ltv_ratio", "dti_ratio", "interest_rate", "term_months", "log_loan_amount",
     "log_annual_income",
@@ -31,8 +33,14 @@ class RiskModel:
     held_out_auc: float | None
 
 
-def model_frame(joined: DataFrame, default_statuses: tuple[str, ...] = ("Default",)) -> DataFrame:
-    """Features and label for every funded loan of ``A⋈L``."""
+def model_frame(joined: DataFrame, held_out: Column | None = None, default_statuses: tuple[str, ...] = ("Default",)) -> DataFrame:
+    """Features and label for every funded loan of ``A⋈L``.
+
+    ``held_out`` marks the loans that training leaves out; by default a fifth,
+    by a hash of the loan.
+    """
+    if held_out is None:
+        held_out = F.abs(F.xxhash64("loan_id")) % 5 == 0
     return joined.select(
         "loan_id",
         "application_id",
@@ -47,7 +55,7 @@ def model_frame(joined: DataFrame, default_statuses: tuple[str, ...] = ("Default
         F.when(F.col("status").isin(*default_statuses), F.lit(1.0)).otherwise(F.lit(0.0)).alias(
             "label"
         ),
-        (F.abs(F.xxhash64("loan_id")) % 5 == 0).alias("held_out"),
+        held_out.alias("held_out"),
     )
 
 
@@ -88,8 +96,20 @@ def score_loans(model: PipelineModel, frame: DataFrame) -> DataFrame:
     )
 
 
-def default_risk_model(joined: DataFrame) -> DataFrame:
-    """Train on ``A⋈L`` and score every funded loan."""
-    frame = model_frame(joined)
-    fitted = train_default_model(frame)
-    return score_loans(fitted.model, frame)
+def risk_deciles(scored: DataFrame) -> DataFrame:
+    """Loans, predicted and observed defaults per tenth of the scored loans, the riskiest first.
+
+    ``scored`` needs a unique ``row`` besides the columns of :func:`score_loans`.
+    Sizes differ by one at most.  The places come from a range-partitioned sort.
+    """
+    ordered = scored.select((-F.col("default_probability")).alias("_safety"), "row", "default_probability", "defaulted", F.lit(1.0).alias("_one"))
+    placed = running_total(ordered, ["_safety", "row"], "_one", "_place", 0)
+    total = scored.agg(F.count(F.lit(1))).scalar()
+    small, more = F.floor(F.col("_total") / 10), F.col("_total") % 10
+    in_larger = F.ceil(F.col("_place") / (small + 1))
+    decile = F.when(F.col("_place") <= more * (small + 1), in_larger).otherwise(more + F.ceil((F.col("_place") - more * (small + 1)) / small))
+    return placed.withColumn("_total", total).groupBy(decile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("default_probability").alias("predicted_defaults"),
+        F.count_if("defaulted").alias("defaults"),
+    )

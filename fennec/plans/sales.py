@@ -295,3 +295,69 @@ def order_line_checks(orders: DataFrame, tolerance: float = 0.005) -> DataFrame:
         orders.select("order_id", problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
+
+
+def customer_repeat_rate(orders: DataFrame) -> DataFrame:
+    """Per country: customers who ordered in two or more months, and their share of revenue.
+
+    Lines are first summed per customer, with a partial aggregate, so a customer
+    with very many lines costs one row per task.
+    """
+    month = F.trunc("order_date", "month")
+    customers = orders.groupBy("customer_name", "country").agg(
+        F.coalesce(F.min(month) < F.max(month), F.lit(False)).alias("_repeat"), exact_sum("revenue").alias("_revenue")
+    )
+    counted = customers.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if("_repeat").alias("repeat_customers"),
+        exact_sum("_revenue").alias("_all"),
+        exact_sum(F.when(F.col("_repeat"), F.col("_revenue"))).alias("_repeated"),
+    )
+    return counted.select(
+        "country",
+        "customers",
+        "repeat_customers",
+        (F.col("repeat_customers") * F.lit(100.0) / F.col("customers")).alias("repeat_rate_pct"),
+        F.try_divide(F.coalesce("_repeated", F.lit(0.0)) * 100, F.col("_all")).alias("repeat_revenue_share_pct"),
+    )
+
+
+def models_bought_together(orders: DataFrame) -> DataFrame:
+    """How often two models share an order, and how that compares with chance (``lift``).
+
+    The lines of an order have ids that are equal up to the last ``-``.  Each
+    order gives one row per pair of its models, one per model (a pair with
+    itself) and one for the order; a single aggregate counts all three.  The
+    windows run over these counts, at most one row per pair of models.
+    """
+    line = F.coalesce("order_id", F.lit(""))
+    order = F.when(F.instr(line, "-") > 0, F.regexp_extract(line, "(?s)^.*-", 0)).otherwise(line)
+    baskets = orders.groupBy(order.alias("_order")).agg(F.collect_set("model").alias("_models"))
+    pair = "struct<model_a:string,model_b:string>"
+    own = F.array(F.struct(F.lit(None).alias("model_a"), F.lit(None).alias("model_b")).cast(pair))
+    pairs = F.transform("_models", lambda a: F.transform(F.filter("_models", lambda b: b >= a), lambda b: F.struct(a.alias("model_a"), b.alias("model_b"))))
+    counts = baskets.select(F.explode(F.concat(own, F.flatten(pairs))).alias("_pair")).groupBy("_pair.model_a", "_pair.model_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    alone = F.when(F.col("model_a") == F.col("model_b"), F.col("orders_together"))
+    counts = counts.withColumns(
+        {
+            "_orders": F.max(F.when(F.col("model_a").isNull(), F.col("orders_together"))).over(Window.partitionBy()),
+            "orders_a": F.max(alone).over(Window.partitionBy("model_a")),
+            "orders_b": F.max(alone).over(Window.partitionBy("model_b")),
+        }
+    )
+    lift = F.col("orders_together").cast("double") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counts.where("model_a < model_b").select("model_a", "model_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def ship_time_percentiles(orders: DataFrame) -> DataFrame:
+    """Median and 90th percentile of days to ship per country and month of the order.
+
+    Exact percentiles keep a count per distinct number of days, so the state of a
+    group doesn't grow with its lines.
+    """
+    days = F.col("days_to_ship")
+    return (
+        orders.groupBy("country", F.date_format("order_date", "yyyy-MM").alias("month"))
+        .agg(F.count(days).alias("shipped_lines"), F.percentile(days, [0.5, 0.9]).alias("_days"))
+        .select("country", "month", "shipped_lines", F.col("_days")[0].alias("median_days"), F.col("_days")[1].alias("p90_days"))
+    )

@@ -1,4 +1,4 @@
-"""Declared schemas of the four source tables.
+"""Declared schemas of the source tables.
 
 Reading with a declared schema keeps types stable across files and lets the
 Parquet reader prune columns without schema inference.
@@ -82,6 +82,16 @@ BIKE_ORDERS = T.StructType(
     ]
 )
 
+LOAN_STATUS_HISTORY = T.StructType(
+    [
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("as_of_date", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("days_past_due", T.IntegerType()),
+    ]
+)
+
+#: The tables that the table profile counts.
 SCHEMAS: dict[str, T.StructType] = {
     "credit_requests": CREDIT_REQUESTS,
     "auto_applications": AUTO_APPLICATIONS,

@@ -40,11 +40,13 @@ def test_running_total_equals_range_window(spark, ordered_rows, parts):
     assert max(a.values()) == total
 
 
-@pytest.mark.parametrize("parts", [1, 4, 8])
-def test_rank_within_equals_rank_window(spark, ordered_rows, parts):
-    got = rank_within(ordered_rows, "g", "v", "rk", parts)
+@pytest.mark.parametrize("band", [0.5, 40.0, 1000.0])
+def test_rank_within_equals_rank_window(spark, ordered_rows, band):
+    common = F.when(F.col("id") % 3 == 0, 250.0).when(F.col("id") % 50 == 1, None).when(F.col("id") % 70 == 2, float("nan"))
+    rows = ordered_rows.withColumn("v", F.when((F.col("id") % 3 == 0) | (F.col("id") % 50 == 1) | (F.col("id") % 70 == 2), common).otherwise(F.col("v")))
+    got = rank_within(rows, "g", "v", "rk", band)
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
-    exp = ordered_rows.withColumn("rk", F.rank().over(w))
+    exp = rows.withColumn("rk", F.rank().over(w))
     a = {r.id: r.rk for r in got.collect()}
     b = {r.id: r.rk for r in exp.collect()}
     assert a == b

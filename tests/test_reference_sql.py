@@ -18,7 +18,7 @@ JOBS = {
     **{n: getattr(sales, n) for n in dir(sales) if n in ORACLE_SQL},
     **{n: getattr(underwriting, n) for n in dir(underwriting) if n in ORACLE_SQL},
 }
-TABLES = ["credit_requests", "auto_applications", "loan_performance", "bike_orders"]
+TABLES = ["credit_requests", "auto_applications", "loan_performance", "loan_status_history", "bike_orders"]
 
 
 def _norm(v):
