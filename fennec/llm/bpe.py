@@ -34,7 +34,7 @@ _BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
 #: Bytes of text in one slice, and for which one bucket of distinct words is made.
-SLICE, PER_BUCKET = 8 << 20, 16 << 20
+SLICE, PER_BUCKET = 12 << 20, 16 << 20
 _encoders: dict[int, object] = {}
 
 
