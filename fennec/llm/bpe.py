@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -217,11 +218,18 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = {rank: token for token, rank in held.value.items()}
+        table = pa.array([of.get(i) for i in range(max(of, default=-1) + 1)], pa.large_binary())
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                made = [b"".join(map(of.__getitem__, x or ())) for x in part.column(tokens).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(made, pa.binary())], [*names, column])
+                lists = part.column(tokens)
+                found = table.take(lists.flatten())
+                if found.null_count:
+                    raise ValueError("a token id is not in the vocabulary")
+                # The bytes of all tokens lie in one row; a text ends where its last token does.
+                last = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+                ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[last] if len(found) else last * 0
+                made = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), found.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), made.cast(pa.binary())], [*names, column])
 
     return encoded.select(names).mapInArrow(run, schema)
-
