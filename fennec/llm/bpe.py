@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fennec.llm.words import Words, slices, spans, word_hashes
+from fennec.llm.words import Words, slices, word_hashes
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,41 +101,52 @@ def _split(text: str, keep: list[str], buckets: int):
     digest of its words, so parts of two different attempts never mix.
     """
 
+    def pack(k: int, part: pa.RecordBatch) -> pa.RecordBatch:
+        seen: defaultdict[str, int] = defaultdict(count().__next__)
+        order = []
+        for x in part.column(text):
+            words = _WORD.findall(x.as_py() or "")
+            order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
+        per_row = pa.array([len(x) for x in order], pa.int64())
+        flat = np.concatenate(order)
+        known = sorted(seen)
+        ranked = np.fromiter(map(seen.__getitem__, known), np.int64, len(known))
+        held = pa.array(known, pa.large_string())
+        del order, words, seen, known
+        common = np.argsort(-np.bincount(flat, minlength=len(ranked))[ranked], kind="stable")
+        data, ends = _bytes_of(held.take(pa.array(common)))
+        name = int.from_bytes(blake2b(data, digest_size=8, salt=f"{TaskContext.get().partitionId()}.{k}".encode()[:16]).digest(), "little", signed=True)
+        bucket = (word_hashes(Words(data, ends[:-1], ends[1:], ends[:-1])) % np.uint64(buckets)).astype(np.int64)
+        by_bucket = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+        dealt = common[by_bucket]
+        number = np.empty(len(dealt), np.int32)
+        number[ranked[dealt]] = (np.arange(len(dealt)) - np.repeat(edges[:-1], np.diff(edges))) * buckets + bucket[by_bucket]
+        rest = pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), per_row], [*keep, "_words"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rest.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(rest)
+        rows = [(name, name % buckets, True, _pack(number[flat]), sink.getvalue().to_pybytes())]
+        data, ends = _bytes_of(held.take(pa.array(dealt)))
+        for b in np.flatnonzero(np.diff(edges)).tolist():
+            own = ends[edges[b] : edges[b + 1] + 1]
+            rows.append((name, b, False, _pack(np.diff(own)), _squeeze(data[own[0] : own[-1]].tobytes())))
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, part in enumerate(slices(batches, text, SLICE)):
-            seen: defaultdict[str, int] = defaultdict(count().__next__)
-            order = []
-            for x in part.column(text):
-                words = _WORD.findall(x.as_py() or "")
-                order.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
-            flat = np.concatenate(order)
-            times = np.bincount(flat, minlength=len(seen))
-            known = sorted(seen)
-            ranked = np.array([seen[w] for w in known], np.int64)
-            common = np.argsort(-times[ranked], kind="stable")
-            raw, ranked = [known[i].encode() for i in common.tolist()], ranked[common]
-            ends = np.cumsum([len(w) for w in raw], dtype=np.int64)
-            starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-            data = b"".join(raw)
-            name = int.from_bytes(blake2b(data, digest_size=8, salt=f"{TaskContext.get().partitionId()}.{k}".encode()[:16]).digest(), "little", signed=True)
-            bucket = (word_hashes(Words(np.frombuffer(data, np.uint8), starts, ends, starts)) % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            number = np.empty(len(raw), np.int64)
-            number[ranked[by_bucket]] = (np.arange(len(raw)) - np.repeat(edges[:-1], np.diff(edges))) * buckets + bucket[by_bucket]
-            rest = pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array([len(x) for x in order], pa.int64())], [*keep, "_words"])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rest.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(rest)
-            rows = [(name, name % buckets, True, _pack(number[flat]), sink.getvalue().to_pybytes())]
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                some = [raw[i] for i in by_bucket[edges[b] : edges[b + 1]].tolist()]
-                rows.append((name, b, False, _pack(np.array([len(w) for w in some])), _squeeze(b"".join(some))))
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
+            yield pack(k, part)
 
     return run
 
 
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes of words, and where each word starts, with the end of the last."""
+    if not len(words):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    return np.frombuffer(words.buffers()[2], np.uint8), np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+
+
 def _encode_words(held: _Shared):
     """Encode the distinct words of a bucket; each slice gets the ids of its own words in their order."""
 
@@ -165,26 +176,22 @@ def _assemble(keep: list[str], buckets: int):
     """Put the documents of a slice together from its word order and its words' token ids."""
 
     def run(table: pa.Table) -> pa.Table:
-        order, size, counts, starts, held = None, 0, {}, {}, []
+        order, none = None, np.zeros(0, np.int32)
+        counts, tokens = [none] * buckets, [none] * buckets
         for bucket, ordered, lengths, body in zip(*(table.column(c) for c in ("bucket", "ordered", "lengths", "body")), strict=True):
             if ordered.as_py():
-                order, rest = _unpack(lengths.as_py()).astype(np.int64), pa.ipc.open_stream(body.as_py()).read_all().combine_chunks()
-                continue
-            b = bucket.as_py()
-            counts[b] = _unpack(lengths.as_py()).astype(np.int64)
-            starts[b] = size + np.cumsum(counts[b]) - counts[b]
-            held.append(_unpack(body.as_py()).astype(np.int32))
-            size += len(held[-1])
-        most = max((len(x) for x in counts.values()), default=0) * buckets
-        length, start = np.zeros(most, np.int64), np.zeros(most, np.int64)
-        for b, x in counts.items():
-            length[b : b + len(x) * buckets : buckets], start[b : b + len(x) * buckets : buckets] = x, starts[b]
-        if order is None or len(order) and (order.max() >= most or not length[order].all()):
+                order, rest = _unpack(lengths.as_py()).view(np.int32), pa.ipc.open_stream(body.as_py()).read_all().combine_chunks()
+            else:
+                counts[bucket.as_py()], tokens[bucket.as_py()] = _unpack(lengths.as_py()).view(np.int32), _unpack(body.as_py()).view(np.int32)
+        sizes = np.array([len(x) for x in counts], np.int32)
+        if order is None or (order // buckets >= sizes[order % buckets]).any():
             raise RuntimeError("a slice of documents changed while it was read again; run the job once more")
-        lengths = length[order]
-        tokens = np.concatenate(held or [np.zeros(0, np.int32)])[spans(start[order], lengths)]
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(rest.column("_words").to_numpy())))]
-        return pa.table([*(rest.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))], [*keep, "tokens"])
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
+        words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
+        at = (np.cumsum(sizes) - sizes).astype(np.int32)[order % buckets] + order // buckets
+        found = words.take(pa.array(at))
+        last = np.concatenate(([0], np.cumsum(rest.column("_words").to_numpy())))
+        return pa.table([*(rest.column(c) for c in keep), pa.ListArray.from_arrays(found.offsets.take(pa.array(last)), found.values)], [*keep, "tokens"])
 
     return run
 

@@ -90,6 +90,14 @@ def test_tokens_equal_those_of_whole_texts(docs):
         text = texts[row.doc_id] or ""
         assert row.tokens == whole.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).isEmpty()
+
+
+def test_unknown_token_ids_are_an_error(spark):
+    ids = spark.createDataFrame([([0, 2],), (None,), ([],)], "tokens array<int>")
+    assert [bytes(r.decoded) for r in bpe.decode(ids, {b"a": 0, b"b": 1, b"c": 2}).collect()] == [b"ac", b"", b""]
+    with pytest.raises(Exception, match="not in the vocabulary"):
+        bpe.decode(ids, {b"a": 0, b"d": 3}).collect()
 
 
 def test_rules(docs):
