@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_UNREAD = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{_UNREAD})\b(?:[^>]*/>|.*?(?:</(?:{_UNREAD})\s*>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^<>]*>|<[!?][^>]*>",
-    re.S | re.I,
-)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|</?([a-zA-Z][\w:-]*)[^<>]*>|<[!?][^>]*>", re.S)
+#: Elements whose content is no markup: without an end tag they run to the end of the page.
+_RAW = frozenset("script style title textarea iframe".split())
+#: Elements whose text is not part of the page's text.
+_UNREAD = _RAW | frozenset("noscript template select button svg object canvas audio video annotation annotation-xml".split())
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|style|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -65,6 +65,19 @@ def _role(tag: str, attributes: str, inside: bool) -> int:
     return -1 if names and tag not in ("html", "body") and _OTHER_NAMES.search(names) else 0
 
 
+def _ends(html: str, name: str) -> dict[int, int]:
+    """Where each element of this name ends, by the place of its start tag; those without an end tag are left out."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])[^>]*>", html, re.I):
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                starts.append(tag.start())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text on one line, with 1 inside the article, -1 inside something else, else 0."""
     lines: list[tuple[str, int]] = []
@@ -76,11 +89,25 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             lines.append((text, open_tags[-1][1]))
         held.clear()
 
+    ends: dict[str, dict[int, int]] = {}
     at = 0
-    for found in _MARKUP.finditer(html):
+    while found := _MARKUP.search(html, at):
         held.append(html[at : found.start()])
         at = found.end()
-        tag = (found[2] or "").lower()
+        tag = (found[2] or found[4] or "").lower()
+        if tag in _UNREAD:
+            if found[0].startswith("</") or found[0].endswith("/>"):
+                continue
+            if tag in _RAW:
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            else:
+                if tag not in ends:
+                    ends[tag] = _ends(html, tag)
+                at = ends[tag].get(found.start(), at)
+            continue
+        if found[4]:
+            continue
         if tag == "br":
             held.append(" ")
         if tag not in _BLOCKS and tag != "span" or tag in _VOID:

@@ -179,6 +179,11 @@ def test_pages(spark):
     assert found == {1: "First story\nSecond & last line", 2: "Other story\nThird & last line", 3: "Title\nText", 4: "", 5: "plain text"}
 
 
+def test_only_whole_unread_elements_are_skipped():
+    html = "<article><p>One</p><video-player>Two</video-player><p>Three<button>Four</p><svg><title>x</title></svg><p><math><mi>a</mi></math> five</p><button>Six</button><script>'</style>'</script></article><p>End<style>p {}"
+    assert [x for x, _ in page_text.text_lines(html)] == ["One", "Two", "ThreeFour", "a five", "End"]
+
+
 def test_common_lines():
     draw = np.random.default_rng(1)
     for _ in range(60):
