@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ _BLOCKS = frozenset(
     "head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OTHER_TAGS = frozenset("nav footer aside form dialog menu".split())
-_OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
+_OTHER_TAGS = frozenset("nav footer aside dialog menu".split())
+_OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
 _ARTICLE_NAMES = re.compile(r"^(?:article|post|entry|story|page|main)[-_]?(?:body|content|text)$|^articlebody$", re.I)
 #: Words in a class or id that mark text around an article.
 _OTHER_NAMES = re.compile(
@@ -45,24 +46,52 @@ _OTHER_NAMES = re.compile(
 COPY_SHARE = 0.8
 
 
-def _role(tag: str, attributes: str, inside: bool) -> int:
-    """1: marks the article, -1: marks something else, 0: neither."""
+def _role(tag: str, attributes: str, inside: bool) -> tuple[int, bool]:
+    """1: marks the article, -1: marks something else, 0: neither; and whether a form or a name says
+    that it is something else, which does not hold for an element around the article."""
     if tag in _OTHER_TAGS or (tag == "header" and not inside):
-        return -1
-    names = ""
+        return -1, False
+    names, role, doubt = "", int(tag in ("article", "main")), tag == "form"
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), next(filter(None, values), "")
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return -1
+            return -1, False
         if name == "role" and value.lower() in _OTHER_ROLES:
-            return -1
+            return -1, False
         if name == "role" and value.lower() in ("main", "article"):
-            return 1
+            role = 1
+        doubt |= name == "role" and value.lower() == "form"
         if name in ("class", "id", "itemprop"):
             names += f" {value}"
-    if tag in ("article", "main") or any(map(_ARTICLE_NAMES.match, names.split())):
-        return 1 if not _OTHER_NAMES.search(names) else -1
-    return -1 if names and tag not in ("html", "body") and _OTHER_NAMES.search(names) else 0
+    role = role or int(any(map(_ARTICLE_NAMES.match, names.split())))
+    return role, doubt or bool(names and tag not in ("html", "body") and _OTHER_NAMES.search(names))
+
+
+class _Place(NamedTuple):
+    """Where a line stands: inside something else for sure, inside an article, the outermost article without
+    a doubtful element between, and the doubtful elements around."""
+
+    other: bool = False
+    inside: bool = False
+    article: int | None = None
+    doubtful: frozenset[int] = frozenset()
+
+
+def _around_article(lines: list[tuple[str, _Place]], articles: dict[int, frozenset[int]]) -> frozenset[int]:
+    """The doubtful elements that hold the page's article, and so are not something else.
+
+    The article is the one in the fewest such elements among those with half the
+    text of the longest or more, as comments and teasers can be articles too.
+    Without any, elements with three quarters of the text count as around it.
+    """
+    sizes: Counter = Counter()
+    for text, place in lines:
+        if not place.other:
+            sizes.update(dict.fromkeys([place.article] if articles else [None, *place.doubtful], len(text)))
+    if articles:
+        most = max(sizes[x] for x in articles)
+        return min((articles[x] for x in articles if 2 * sizes[x] >= most), key=len)
+    return frozenset(x for x, size in sizes.items() if x is not None and 4 * size >= 3 * sizes[None])
 
 
 def _ends(html: str, name: str) -> dict[int, int]:
@@ -80,9 +109,10 @@ def _ends(html: str, name: str) -> dict[int, int]:
 
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text on one line, with 1 inside the article, -1 inside something else, else 0."""
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, _Place]] = []
     held: list[str] = []
-    open_tags: list[tuple[str, int]] = [("", 0)]
+    open_tags: list[tuple[str, _Place]] = [("", _Place())]
+    articles: dict[int, frozenset[int]] = {}
 
     def end_line() -> None:
         if text := " ".join(unescape("".join(held)).split()):
@@ -129,16 +159,25 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         if tag != "span" and open_tags[-1][0] in ("p", "span") or tag == open_tags[-1][0] == "li":
             while open_tags[-1][0] in ("p", "span") or tag == open_tags[-1][0] == "li":
                 open_tags.pop()
-        zone = open_tags[-1][1]
-        if zone >= 0:
-            role = _role(tag, found[3], zone == 1)
-            if role and role != zone and tag == "span":
+        place = open_tags[-1][1]
+        if not place.other:
+            role, doubt = _role(tag, found[3], place.inside)
+            if (role or doubt) and tag == "span":
                 end_line()
-            zone = role or zone
-        open_tags.append((tag, zone))
+            if role < 0:
+                place = place._replace(other=True)
+            if doubt:
+                place = place._replace(article=None, doubtful=place.doubtful | {found.start()})
+            if role > 0:
+                if place.article is None:
+                    articles[found.start()] = place.doubtful
+                    place = place._replace(article=found.start())
+                place = place._replace(inside=True)
+        open_tags.append((tag, place))
     held.append(html[at:])
     end_line()
-    return lines
+    around = _around_article(lines, articles)
+    return [(text, -1 if x.other or x.doubtful - around else int(x.inside)) for text, x in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

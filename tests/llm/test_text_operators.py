@@ -184,6 +184,14 @@ def test_only_whole_unread_elements_are_skipped():
     assert [x for x, _ in page_text.text_lines(html)] == ["One", "Two", "ThreeFour", "a five", "End"]
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'><form>{}</form></div>"])
+def test_articles_inside_wrappers(wrapper):
+    inner = "<div class='sidebar'>Side</div>{}<div class='related'><article>Tease</article></div><nav><article>Menu</article></nav>"
+    for story in ("<article>A long story</article>", "<main class='no-sidebar'>A long story</main>"):
+        assert [x for x, zone in page_text.text_lines(wrapper.format(inner.format(story))) if zone >= 0] == ["A long story"]
+    assert page_text.text_lines(wrapper.format("<div>A long story</div>")) == [("A long story", 0)]
+
+
 def test_common_lines():
     draw = np.random.default_rng(1)
     for _ in range(60):
