@@ -1,11 +1,12 @@
-"""Main text of web pages: element markup first, then page differencing.
+"""Main text of web pages by element markup and page differencing.
 
 Pages of one site share their menus, notices and footers.  Each page is paired
 with the page of its host whose URL path is nearest, their text lines are
 aligned by longest common subsequence, and lines that both have are deleted.
 Lines inside an element that marks the article are never deleted, as articles
 may quote or copy each other; lines inside elements that mark something else,
-such as ``nav`` or a class ``ad``, are always deleted.
+such as ``nav`` or a class ``ad``, are always deleted.  An element around the
+article is no such element, whatever its class.
 """
 
 from __future__ import annotations
@@ -212,16 +213,18 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[str], zones: list[int], neighbours: list[list[str]]) -> str:
-    """The article's lines if the page marks any, else the open lines that the nearest page doesn't share."""
-    if 1 in zones:
-        return "\n".join(x for x, zone in zip(lines, zones, strict=True) if zone == 1)
-    free = [i for i, zone in enumerate(zones) if zone == 0]
-    size = sum(len(lines[i]) for i in free)
-    for other in neighbours:
-        shared = common_lines(lines, other)
-        if sum(len(lines[i]) for i in free if i in shared) <= COPY_SHARE * size:
-            return "\n".join(lines[i] for i in free if i not in shared)
-    return "\n".join(lines[i] for i in free)
+    """The article's lines, and the open lines that the nearest page doesn't share.
+
+    If no page can be compared, the open lines count only where no article is marked.
+    """
+    size = sum(len(x) for x, zone in zip(lines, zones, strict=True) if zone >= 0)
+    if 0 in zones:
+        for other in neighbours:
+            shared = common_lines(lines, other)
+            if sum(len(lines[i]) for i in shared if zones[i] >= 0) <= COPY_SHARE * size:
+                return "\n".join(x for i, x in enumerate(lines) if zones[i] == 1 or zones[i] == 0 and i not in shared)
+    least = int(1 in zones)
+    return "\n".join(x for x, zone in zip(lines, zones, strict=True) if zone >= least)
 
 
 _PLACE = ["_host", "_path", "_row"]

@@ -192,6 +192,14 @@ def test_articles_inside_wrappers(wrapper):
     assert page_text.text_lines(wrapper.format("<div>A long story</div>")) == [("A long story", 0)]
 
 
+def test_stories_outside_marked_elements_are_kept():
+    page = "<div>Site menu</div><div>{} story in plain elements</div><article>{} teaser</article><div>All rights</div>"
+    a, b = (page_text.text_lines(page.format(x, x)) for x in ("First", "Other"))
+    lines, zones = map(list, zip(*a, strict=True))
+    assert page_text.main_text(lines, zones, [[x for x, _ in b]]) == "First story in plain elements\nFirst teaser"
+    assert page_text.main_text(lines, zones, []) == "First teaser"
+
+
 def test_common_lines():
     draw = np.random.default_rng(1)
     for _ in range(60):
