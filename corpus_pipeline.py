@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm import bpe, mixing, passages, quality, similar
-from fennec.llm.columns import labelled_sample
+from fennec.llm.columns import labelled_sample, row_digest
 from fennec.llm.queries import PREDICTED_FROM, TRAINING_ROWS, table
 from fennec.session import shared_dir
 
@@ -26,9 +26,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the lowest id, and all rows without an id."""
-    others = similar.near_duplicates(docs).where("doc_id != group_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep one row: that with the lowest id, or any if none has an id."""
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_digest(docs).alias("digest")))
+    first = similar.near_duplicates(keyed, "_row").where("_row <=> group_id").select(F.col("_row.digest").alias("_digest")).distinct()
+    kept = keyed.withColumn("_digest", F.col("_row.digest")).join(first, "_digest", "left_semi")
+    return kept.dropDuplicates(["_digest"]).select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,11 @@ def add_columns(
     return given.mapInArrow(run, schema)
 
 
+def row_digest(docs: DataFrame) -> Column:
+    """A 128-bit digest of all columns of a row.  Only rows that are equal throughout share it."""
+    return F.unhex(F.md5(F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).cast("binary")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, most_rows: int) -> DataFrame:
     """At most ``most_rows`` labelled rows, up to half of them of each label, as ``text`` and 0/1 ``label``.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fennec.llm.columns import row_digest
 from fennec.llm.offsets import running_sums
 
 BLOCK_WORDS = 1024
@@ -84,8 +85,14 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS,
 
 
 def size_and_targets(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> tuple[DataFrame, DataFrame]:
-    """Every document's words, and every source's target.  The counts are written once, as all later steps read them."""
-    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), count_words(text).alias("size")).checkpoint()
+    """Every row's words, and every source's target.  The counts are written once, as all later steps read them.
+
+    ``id`` tells all rows apart, also those with a null or repeated key, which
+    is in ``key``: it holds the digest of the row and the number of its copy.
+    """
+    rows = docs.select(row_digest(docs).alias("row"), F.col(key).alias("key"), F.col(source).alias("source"), count_words(text).alias("size"))
+    rows = rows.groupBy("row", "key", "source", "size").count().withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")))
+    sized = rows.select(F.struct("row", "copy").alias("id"), "key", "source", "size").checkpoint()
     return sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
 
 
@@ -94,14 +101,16 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
 
     One row per document and turn in which the mix uses it; its text is cut to
     the words taken, with the white space after them.  A document without words
-    adds nothing to a mix, so it is not in the result, and nor is a row with a
-    null key.  Rows that share a key count as one source of words each, and must
-    not occur.  ``n_chars``, if there, is counted anew.
+    adds nothing to a mix, so it is not in the result.  Rows with a null or
+    repeated key are documents of their own.  ``n_chars``, if there, is counted
+    anew.
     """
-    sized, targets = size_and_targets(docs.where(F.col(key).isNotNull()), key, text, source)
+    sized, targets = size_and_targets(docs, key, text, source)
     drawn = draw_blocks(sized, targets).groupBy("id", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_taken"))
     words = F.regexp_extract_all(F.col(text), F.lit(f"{_WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    joined = docs.join(drawn, F.col(key) == F.col("id")).withColumn("_words", words)
+    # Copies of a row have the same text, so one of them serves the draws of all.
+    texts = docs.withColumn("_row", row_digest(docs)).dropDuplicates(["_row"])
+    joined = texts.join(drawn.withColumn("_row", F.col("id.row")).drop("id"), "_row").withColumn("_words", words)
     cut = F.array_join(F.flatten(F.transform("_taken", lambda x: F.slice("_words", (x["first"] + 1).cast("int"), x["n_words"].cast("int")))), "")
     mixed = joined.withColumn(text, cut)
     if "n_chars" in docs.columns:

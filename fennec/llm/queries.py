@@ -107,7 +107,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     sized, targets = mixing.size_and_targets(table(spark, base_dir, "documents"))
     taken = mixing.draw_blocks(sized, targets).groupBy("id").agg(F.sum("n_words").alias("taken"))
     joined = sized.join(taken, "id", "left").join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+    return joined.select(F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

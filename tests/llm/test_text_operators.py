@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, similar, spots, toxicity
 from fennec.llm.components import components
 from fennec.llm.offsets import running_sums
@@ -129,6 +130,18 @@ def test_mix_meets_its_targets(docs):
     assert all(all(part in texts[r.doc_id] for part in r.text.split("\n")) for r in mixed.collect())
 
 
+def test_repeated_rows_are_mixed_and_kept_once_each(spark):
+    """Made-up rows: a row delivered twice, one id for two texts, and copies without an id."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[3] + " end"), (3, texts[1])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint").repartition(3)
+    assert Counter((r.doc_id, r.text) for r in mixing.mix_documents(docs).collect()) == Counter(rows)
+    sized, targets = mixing.size_and_targets(docs)
+    assert mixing.draw_blocks(sized, targets).groupBy("id").agg(F.sum("n_words").alias("n")).where("n > 41").isEmpty()
+    kept = Counter((r.doc_id, r.text[0]) for r in corpus_pipeline.keep_one_of_alike(spark, docs, "").collect())
+    assert kept == Counter([(1, "a"), (2, "b"), (2, "c"), (None, "d")])
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(4000).select("id", (F.col("id") % 97 + 1).alias("size"), F.when(F.col("id") < 1300, 5).otherwise(F.col("id")).alias("group"), (F.col("id") % 9).alias("a"), F.lit(1).cast("bigint").alias("b"))
     total = rows.agg(F.sum("size")).first()[0]
