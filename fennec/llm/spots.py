@@ -1,8 +1,9 @@
 """Document fingerprints by spot signatures.
 
 A spot is the chain of the next two content words after a common word such as
-"the".  Common words are spread evenly through running text and rare in menus
-and lists, so the spots stand for what a text says.  The set of hashed spots is
+"the".  Common words are spread evenly through running text.  Tables and lists
+have few, so where many words follow each other without a common one, every two
+neighbours are a spot, and no long part of a text is without any.  The set of hashed spots is
 the fingerprint, and the Jaccard similarity of two sets is the likeness of two
 texts.  Sets whose sizes differ too much cannot be alike and are not compared.
 """
@@ -10,6 +11,7 @@ texts.  Sets whose sizes differ too much cannot be alike and are not compared.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +24,37 @@ COMMON_WORDS = (
     "el los las y es en no una por con para su al lo como más pero sus del se"
 ).split()
 
+#: So many content words in a row are a stretch without common words.
+STRETCH = 5
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
 
 def spots(text: Column) -> Column:
     """The sorted set of a text's hashed spots, as whole numbers under 2^32.
 
     Words are runs of letters and digits without regard to case.  The start of
-    the text counts as a common word.  A text of common words only, or without
+    the text counts as a common word.  In a stretch of STRETCH content words or
+    more, each word and the next are a spot.  A text of common words only, or without
     letters and digits, has one spot, the hash of the whole text; a null or
     empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), F.lit(" "))
     marked = F.concat(F.lit("\x01"), F.regexp_replace(plain, f" (?:{'|'.join(dict.fromkeys(COMMON_WORDS))})(?= )", "\x01"))
-    chains = F.regexp_extract_all(marked, F.lit("\x01 (?=([^ \x01]+(?:[ \x01]+[^ \x01]+)?))"), F.lit(1))
-    hashed = F.transform(chains, lambda x: F.xxhash64(F.translate(x, "\x01", "")).bitwiseAND(F.lit(0xFFFFFFFF)))
     whole = F.array(F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.when(text == "", F.array().cast("array<bigint>")).when(F.size(hashed) > 0, F.array_sort(F.array_distinct(hashed))).otherwise(whole)
+
+    def chains(marked: Column) -> Column:
+        after = F.regexp_extract_all(marked, F.lit("\x01 (?=([^ \x01]+(?:[ \x01]+[^ \x01]+)?))"), F.lit(1))
+        stretches = F.regexp_extract_all(marked, F.lit(f"(?: [^ \x01]+){{{STRETCH},}}+"), F.lit(0))
+        pairs = F.transform(stretches, lambda x: F.regexp_extract_all(x, F.lit(" (?=([^ ]+ [^ ]+))"), F.lit(1)))
+        return F.transform(F.concat(after, F.flatten(pairs)), lambda x: F.xxhash64(F.translate(x, "\x01", "")).bitwiseAND(F.lit(0xFFFFFFFF)))
+
+    found = _once(_once(marked, chains), lambda x: F.when(F.size(x) > 0, F.array_sort(F.array_distinct(x))).otherwise(whole))
+    return F.when(text == "", F.array().cast("array<bigint>")).otherwise(found)
 
 
 def fingerprint(found: Column) -> Column:

@@ -167,6 +167,14 @@ def test_alike_fingerprints(spark):
     assert wanted and len(found) == len(set(found)) and set(found) == wanted
 
 
+def test_spots_cover_text_without_common_words(spark):
+    table = " ".join(f"cell{i}" for i in range(40))
+    texts = [f"Price of apples {table}", f"Price of apples {table[:100]}", f"Price of apples new {table}"]
+    a, b, c = (set(r.s) for r in spark.createDataFrame(enumerate(texts), "i int, text string").select(spots.spots(F.col("text")).alias("s")).collect())
+    assert len(a & b) < 0.5 * len(a | b)
+    assert len(a & c) > 0.8 * len(a | c)
+
+
 @pytest.mark.parametrize("model", [quality, toxicity])
 def test_classifiers_learn(spark, model):
     draw = np.random.default_rng(5)
