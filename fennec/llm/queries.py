@@ -7,12 +7,15 @@ returns one digest row per document or page.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, similar, spots, toxicity
+from fennec.llm import alignment, bpe, kd_shards, mixing, page_text, passages, perplexity, quality, ranked_search, similar, simhash, spots, toxicity
 from fennec.llm.columns import labelled_sample
 from fennec.llm.offsets import running_sums
+from fennec.session import shared_dir
 
 #: Labelled rows that a classifier is fitted on, at most.
 TRAINING_ROWS = 4000
@@ -132,6 +135,26 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best; the index of all documents is written to the shared folder."""
+    docs, folder = table(spark, base_dir, "documents"), f"{shared_dir(spark)}/search-{uuid.uuid4().hex}"
+    corpus = ranked_search.corpus_size(docs)
+    ranked_search.build_index(docs, corpus).write.options(**ranked_search.WRITE_OPTIONS).parquet(f"{folder}/index")
+    return ranked_search.search(spark.read.parquet(f"{folder}/index"), table(spark, base_dir, "benchmark"), corpus, folder)
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents that close fingerprints connect."""
+    found = simhash.near_copies(table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in every document."""
+    found = alignment.align_tokens(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def fingerprints(edited: DataFrame) -> DataFrame:
     """Fingerprints of texts and their edited versions, and how alike they are.
 
