@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fennec.plans import loan_outcomes, loan_timeline, risk_model
 from fennec.plans import portfolio as P
-from fennec.plans import risk_model
 from fennec.plans import servicing as V
 from fennec.plans.curation import portfolio_load as _portfolio_load
 from fennec.plans.curation import write_portfolio_load
@@ -189,11 +189,20 @@ def scheduled_cash_flow(spark, base_dir):
     return V.scheduled_cash_flow(joined)
 
 
+def _checked_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    history = load_table(spark, table_path(base_dir, "loan_status_history"), "loan_status_history", schema=LOAN_STATUS_HISTORY)
+    return V.checked_history(history, _loans(spark, base_dir))
+
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean status history, computed when a report reads it."""
+    return V.clean_history(_checked_history(spark, base_dir))
+
+
 def servicing_history_load(spark, base_dir):
     """Write the clean status history, and rejected reports with the reason."""
     root = run_dir(spark, "servicing_history", base_dir)
-    history = load_table(spark, table_path(base_dir, "loan_status_history"), "loan_status_history", schema=LOAN_STATUS_HISTORY)
-    write_report(V.checked_history(history, _loans(spark, base_dir)), f"{root}/checked")
+    write_report(_checked_history(spark, base_dir), f"{root}/checked")
     checked = spark.read.parquet(f"{root}/checked")
     write_report(V.clean_history(checked), f"{root}/history")
     write_report(checked.where("reason is not null"), f"{root}/quarantine")
@@ -201,11 +210,35 @@ def servicing_history_load(spark, base_dir):
 
 
 def delinquency_roll_rates(spark, base_dir):
-    return V.delinquency_roll_rates(servicing_history_load(spark, base_dir))
+    return V.delinquency_roll_rates(_history(spark, base_dir))
 
 
 def vintage_default_curve(spark, base_dir):
-    return V.vintage_default_curve(_loans(spark, base_dir), servicing_history_load(spark, base_dir))
+    return V.vintage_default_curve(_loans(spark, base_dir), _history(spark, base_dir))
+
+
+def loan_survival(spark, base_dir):
+    return loan_outcomes.loan_survival(_history(spark, base_dir))
+
+
+def lifetime_loss_forecast(spark, base_dir):
+    """Expected losses by present stage; loans that can't have a forecast are written to ``loans_without_forecast``."""
+    joined, clean = _joined(spark, base_dir), _history(spark, base_dir)
+    left_out = loan_outcomes.loans_without_forecast(_loans(spark, base_dir), joined, clean)
+    write_report(left_out, f"{run_dir(spark, 'lifetime_loss_forecast', base_dir)}/loans_without_forecast")
+    return loan_outcomes.lifetime_loss_forecast(joined, clean)
+
+
+def loan_yield(spark, base_dir):
+    return loan_outcomes.loan_yield(_joined(spark, base_dir), _history(spark, base_dir))
+
+
+def delinquency_spells(spark, base_dir):
+    return loan_timeline.delinquency_spells(_history(spark, base_dir))
+
+
+def status_when_due(spark, base_dir):
+    return loan_timeline.status_when_due(_joined(spark, base_dir), _history(spark, base_dir))
 
 
 # The fifteen result sets of the portfolio report script, in script order.

@@ -61,22 +61,22 @@ def delinquency_stage() -> Column:
     )
 
 
-def delinquency_roll_rates(clean: DataFrame) -> DataFrame:
-    """How loans move between delinquency stages from one month to the next.
+def stage_moves(clean: DataFrame) -> DataFrame:
+    """Each loan's ``from_stage`` in a month and ``to_stage`` in the next, for months in a row with reports.
 
-    A month's stage is that of its last report.  The window runs over one loan's
-    months, and the shares over one row per pair of stages.
+    A month's stage is that of its last report.  The window runs over one loan's months.
     """
     monthly = clean.where(F.col("as_of_date").isNotNull()).groupBy("loan_id", _first_day("as_of_date").alias("_month")).agg(
         F.max_by(delinquency_stage(), "as_of_date").alias("from_stage")
     )
     loan = Window.partitionBy("loan_id").orderBy("_month")
     moves = monthly.select("_month", "from_stage", F.lead("from_stage").over(loan).alias("to_stage"), F.lead("_month").over(loan).alias("_next"))
-    counts = (
-        moves.where(F.col("_next") == F.add_months("_month", 1))
-        .groupBy(F.date_format("_month", "yyyy-MM").alias("month"), "from_stage", "to_stage")
-        .agg(F.count(F.lit(1)).alias("loans"))
-    )
+    return moves.where(F.col("_next") == F.add_months("_month", 1)).select(F.date_format("_month", "yyyy-MM").alias("month"), "from_stage", "to_stage")
+
+
+def delinquency_roll_rates(clean: DataFrame) -> DataFrame:
+    """How loans move between delinquency stages from one month to the next, with one row per pair of stages."""
+    counts = stage_moves(clean).groupBy("month", "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("loans"))
     total = F.sum("loans").over(Window.partitionBy("month", "from_stage"))
     return counts.withColumn("share_pct", F.col("loans") * F.lit(100.0) / total)
 
@@ -109,14 +109,14 @@ def vintage_default_curve(loans: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def _has_schedule() -> Column:
+def has_schedule() -> Column:
     known = F.col("funded_date").isNotNull() & (F.col("interest_rate") >= 0) & (F.col("term_months") >= 1)
     return F.coalesce(known, F.lit(False))
 
 
 def unscheduled_loans(joined: DataFrame) -> DataFrame:
     """Funded loans without a funding date, a usable rate or a term."""
-    return joined.where(~_has_schedule()).select("loan_id", "application_id", "funded_date", "loan_amount", "interest_rate", "term_months")
+    return joined.where(~has_schedule()).select("loan_id", "application_id", "funded_date", "loan_amount", "interest_rate", "term_months")
 
 
 def scheduled_cash_flow(joined: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def scheduled_cash_flow(joined: DataFrame) -> DataFrame:
     Payments are in proportion to the amount, so loans with one funding month,
     rate and term are summed first; only these sums are spread over months.
     """
-    alike = joined.where(_has_schedule()).groupBy(_first_day("funded_date").alias("_start"), "interest_rate", "term_months").agg(
+    alike = joined.where(has_schedule()).groupBy(_first_day("funded_date").alias("_start"), "interest_rate", "term_months").agg(
         F.count(F.lit(1)).alias("_loans"), exact_sum("loan_amount").alias("_amount")
     )
     growth, term = F.log1p(F.col("interest_rate") / 1200), F.col("term_months")
