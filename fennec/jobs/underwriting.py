@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fennec.plans import applicants
 from fennec.plans import decisions as D
 from fennec.plans import memos as M
 from fennec.plans import review as R
@@ -213,3 +214,10 @@ def policy_change_impact(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     changed = replace(U.DEFAULT_POLICY, base_rate=new_base_rate)
     requests = _requests(spark, base_dir)
     return D.policy_change_impact(*(U.underwrite(requests, policy, as_of) for policy in (U.DEFAULT_POLICY, changed)))
+
+
+def repeat_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group the requests of one person under different spellings; the runs of requests are written once."""
+    root, requests = run_dir(spark, "repeat_applicants", base_dir), _requests(spark, base_dir)
+    write_report(applicants.request_runs(requests), f"{root}/runs")
+    return applicants.repeat_applicants(requests, spark.read.parquet(f"{root}/runs"), f"{root}/components")

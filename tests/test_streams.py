@@ -6,7 +6,10 @@ extra files re-send copies of earlier rows to imitate redeliveries.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +18,7 @@ import pytest
 from fennec.plans import sales, underwriting
 from fennec.sources.io import load
 from fennec.streaming.monthly_sales_stream import monthly_totals, start_monthly_sales_stream
+from fennec.streaming import request_bursts_stream as burst_stream
 from fennec.streaming.underwrite_stream import start_underwrite_stream
 
 AS_OF = "2025-01-01"
@@ -101,3 +105,37 @@ def test_dedup_on_an_arrival_ordered_source(spark, scratch, sf001):
     streamed = spark.read.parquet(sink)
     batch = underwriting.underwrite(load(spark, sf001, "credit_requests"), as_of=AS_OF)
     assert _rows(streamed.select(*batch.columns), "request_id") == _rows(batch, "request_id")
+
+
+def _plain_bursts(requests: list[dict]) -> dict[tuple, tuple]:
+    """Every hour of every channel, judged against the 168 hours before it."""
+    hours = Counter((r["channel"], r["submitted_at"].replace(minute=0, second=0, microsecond=0)) for r in {r["request_id"]: r for r in requests}.values())
+    out = {}
+    for (channel, hour), n in hours.items():
+        usual = sum(hours[channel, hour - dt.timedelta(hours=k)] for k in range(1, 169)) / 168
+        first = min(h for c, h in hours if c == channel)
+        if n >= 3 and n > 3 * usual and hour - first >= dt.timedelta(hours=168):
+            out[channel, hour] = (n, usual)
+    return out
+
+
+def test_late_requests_correct_and_withdraw_bursts(spark, scratch, sf0001, monkeypatch):
+    monkeypatch.setattr(burst_stream, "TOTALS_EVERY", 2)
+    schema = pq.read_schema(os.path.join(sf0001, "credit_requests.parquet"))
+    draw, start = random.Random(3), dt.datetime(2024, 1, 1)
+    times = [start + dt.timedelta(minutes=draw.randint(0, 60 * 24 * 30)) for _ in range(300)]
+    times += [start + dt.timedelta(days=20, minutes=k) for k in range(5)]
+    rows = [dict.fromkeys(schema.names) | {"request_id": i, "channel": draw.choice(["web", "Web "]), "submitted_at": t} for i, t in enumerate(times)]
+    # Many requests of the days before, which arrive last, turn the run of day 20 into an ordinary hour.
+    late = [rows[0] | {"request_id": 1000 + i, "channel": c, "submitted_at": start + dt.timedelta(days=19, minutes=i)} for i in range(400) for c in ["web"]]
+    files = [rows[:150], rows[150:], rows[:40], late[:200], late[200:] + rows[290:]]
+    source, folder = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    for upto in (2, 5):
+        for k in range(upto):
+            if not os.path.exists(os.path.join(source, f"part-{k}.parquet")):
+                _write(source, f"part-{k}.parquet", pa.Table.from_pylist(files[k], schema=schema))
+        burst_stream.start_request_bursts_stream(spark, source, folder, max_files_per_trigger=1).awaitTermination()
+        found = {(r.channel, r.hour): (r.requests, r.usual) for r in spark.read.parquet(f"{folder}/bursts").collect()}
+        assert found == _plain_bursts([r for f in files[:upto] for r in f])
+        assert found
