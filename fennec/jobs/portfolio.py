@@ -223,9 +223,10 @@ def loan_survival(spark, base_dir):
 
 def lifetime_loss_forecast(spark, base_dir):
     """Expected losses by present stage; loans that can't have a forecast are written to ``loans_without_forecast``."""
-    joined, clean = _joined(spark, base_dir), _history(spark, base_dir)
-    left_out = loan_outcomes.loans_without_forecast(_loans(spark, base_dir), joined, clean)
-    write_report(left_out, f"{run_dir(spark, 'lifetime_loss_forecast', base_dir)}/loans_without_forecast")
+    root, joined = run_dir(spark, "lifetime_loss_forecast", base_dir), _joined(spark, base_dir)
+    write_report(_history(spark, base_dir), f"{root}/history")  # read four times
+    clean = spark.read.parquet(f"{root}/history")
+    write_report(loan_outcomes.loans_without_forecast(_loans(spark, base_dir), joined, clean), f"{root}/loans_without_forecast")
     return loan_outcomes.lifetime_loss_forecast(joined, clean)
 
 

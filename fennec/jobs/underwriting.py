@@ -133,32 +133,38 @@ def decision_facts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
     return spark.read.parquet(path)
 
 
-def _facts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return decision_facts(spark, base_dir, as_of)
+def _facts(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Columns of the decision facts, computed when a report reads them; nothing is written.
+
+    The generator keeps a report's filters above it.  Spark would else push them into the
+    decision rules, where each filtered column repeats the whole formula.
+    """
+    facts = D.decision_facts(_decided(spark, base_dir, DEFAULT_AS_OF))
+    return facts.select(F.inline(F.array(F.struct(*columns))))
 
 
 def decision_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.decision_mix(_facts(spark, base_dir))
+    return D.decision_mix(_facts(spark, base_dir, "decision"))
 
 
 def tier_decision_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.tier_decision_matrix(_facts(spark, base_dir))
+    return D.tier_decision_matrix(_facts(spark, base_dir, "tier", "decision"))
 
 
 def dti_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.dti_histogram(_facts(spark, base_dir))
+    return D.dti_histogram(_facts(spark, base_dir, "decision", "dti"))
 
 
 def ltv_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.ltv_histogram(_facts(spark, base_dir))
+    return D.ltv_histogram(_facts(spark, base_dir, "decision", "ltv"))
 
 
 def rate_vs_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.rate_vs_score(_facts(spark, base_dir))
+    return D.rate_vs_score(_facts(spark, base_dir, "request_id", "credit_score", "rate"))
 
 
 def tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.tier_summary(_facts(spark, base_dir))
+    return D.tier_summary(_facts(spark, base_dir, "tier", "credit_score", "decision", "rate", "dti", "ltv"))
 
 
 def _reviewed(spark: SparkSession, base_dir: str, as_of) -> DataFrame:

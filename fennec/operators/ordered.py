@@ -67,63 +67,64 @@ def running_total(
 
     The key is ``order_by`` ascending with NULLs first; rows with equal keys
     share one total, as with the default ``RANGE`` frame.  Values are summed
-    exactly as integers in units of ``10**-scale``; a value with more than
-    ``scale`` decimals is an error.  NULL values add nothing.
+    exactly as integers in units of ``10**-scale``; what a value has beyond
+    ``scale`` decimals is summed beside them as a double.  NULL values add nothing.
     """
     p = _partitions(df, num_partitions)
     factor = 10**scale
     sort_cols = [F.col(c).asc_nulls_first() for c in order_by]
-    given = F.col(value).cast("double")
-    rounded = F.rint(given * F.lit(float(factor)))
-    fits = (rounded / F.lit(float(factor)) == given) & ~F.isnan(given)
-    wrong = F.raise_error(F.lit(f"{value} has values with more than {scale} decimals")).cast("long")
-    units = F.when(given.isNull(), F.lit(0)).when(fits, rounded.cast("long")).otherwise(wrong)
+    given = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    # Values that fill a long, and those that are no numbers, are left to the doubles.
+    whole = F.abs(given) < F.lit(2.0**53 / factor)
+    units = F.when(whole, F.rint(given * F.lit(float(factor))).cast("long")).otherwise(F.lit(0).cast("long"))
     ranged = (
         df.withColumn("_units", units)
+        .withColumn("_rest", given - F.col("_units") / F.lit(float(factor)))
         .repartitionByRange(p, *sort_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
 
     keys = list(order_by)
     schema = T.StructType(
-        ranged.schema.fields + [T.StructField("_local", T.LongType())]
+        ranged.schema.fields + [T.StructField("_local", T.LongType()), T.StructField("_local_rest", T.DoubleType())]
     )
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        emitted = 0
+        sums = {"_local": ("_units", 0), "_local_rest": ("_rest", 0.0)}
         pending: pd.DataFrame | None = None
         for batch in batches:
             pdf = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
             if len(pdf) == 0:
                 continue
             run = np.cumsum(_new_run(_key_frame(pdf, keys)))
-            cum = emitted + np.cumsum(pdf["_units"].to_numpy(dtype=np.int64))
-            last_of_run = pd.Series(cum).groupby(run).transform("last").to_numpy()
             tail = run == run[-1]
             done = pdf[~tail].copy()
             if len(done):
-                done["_local"] = last_of_run[~tail]
-                emitted = int(cum[~tail][-1])
+                last_of_run = np.searchsorted(run[~tail], run[~tail], side="right") - 1
+                for total, (part, before) in sums.items():
+                    cum = before + done[part].to_numpy().cumsum()
+                    done[total] = cum[last_of_run]
+                    sums[total] = part, cum[-1]
                 yield done
             pending = pdf[tail].reset_index(drop=True)
         if pending is not None and len(pending):
-            cum = emitted + np.cumsum(pending["_units"].to_numpy(dtype=np.int64))
-            pending = pending.copy()
-            pending["_local"] = int(cum[-1])
-            yield pending
+            yield pending.assign(**{total: before + pending[part].sum(skipna=False) for total, (part, before) in sums.items()})
 
     scanned = ranged.sortWithinPartitions(*sort_cols).mapInPandas(local, schema)
     # Offsets come from the scanned rows themselves, so both branches read
     # the one range exchange and agree on every row's partition.
-    totals = scanned.groupBy("_pid").agg(F.sum("_units").alias("_total"))
+    totals = scanned.groupBy("_pid").agg(F.sum("_units").alias("_total"), F.sum("_rest").alias("_total_rest"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+        "_pid",
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_total_rest").over(before), F.lit(0.0)).alias("_offset_rest"),
     )
+    total = (F.col("_offset") + F.col("_local")).cast("double") / F.lit(float(factor)) + (F.col("_offset_rest") + F.col("_local_rest"))
     return (
         scanned.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("double") / F.lit(float(factor)))
-        .drop("_pid", "_units", "_local", "_offset")
+        .withColumn(out, total)
+        .drop("_pid", "_units", "_rest", "_local", "_local_rest", "_offset", "_offset_rest")
     )
 
 

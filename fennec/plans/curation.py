@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fennec.plans.portfolio import funded
 from fennec.plans.sales import load_orders, quarantined_lines
-from fennec.plans.underwriting import distinct_requests, input_problems
+from fennec.plans.underwriting import distinct_requests
 from fennec.sources.io import create_table, key_violations, write_report
 from fennec.sources.schemas import BIKE_ORDERS
 
@@ -72,9 +72,15 @@ def sales_load(spark: SparkSession, lines: DataFrame, out_dir: str, base_dir: st
 
 
 def request_validation(requests: DataFrame) -> DataFrame:
-    """Distinct requests that cannot be underwritten, with every unusable field."""
-    distinct = distinct_requests(requests)
-    return (
-        distinct.select("request_id", input_problems(distinct).alias("problems"))
-        .where(F.size("problems") > 0)
-    )
+    """Distinct requests with inputs that make no sense, and the names of all such inputs.
+
+    Stricter than underwriting, which only stops at inputs that it can't divide by:
+    an income, a vehicle value or a term below 0 is reported too.  A missing term is
+    fine, as the policy has a default for it.
+    """
+    missing = ("credit_score", "existing_monthly_debt", "loan_amount_requested", "vehicle_year")
+    positive = ("annual_income", "vehicle_value")
+    checked = ("credit_score", "annual_income", "existing_monthly_debt", "loan_amount_requested", "vehicle_value", "vehicle_year", "term_months")
+    wrong = {c: F.col(c).isNull() for c in missing} | {c: F.col(c).isNull() | (F.col(c) <= 0) for c in positive} | {"term_months": F.col("term_months") <= 0}
+    problems = F.array_compact(F.array(*(F.when(wrong[c], F.lit(c)) for c in checked)))
+    return distinct_requests(requests).select("request_id", problems.alias("problems")).where(F.size("problems") > 0)

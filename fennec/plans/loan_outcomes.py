@@ -116,7 +116,7 @@ def lifetime_loss_forecast(joined: DataFrame, clean: DataFrame) -> DataFrame:
     rows = [(stage, month + 1, float(shares[month, k])) for k, stage in enumerate(stages) for month in range(len(shares))]
     table = spark.createDataFrame(rows, "stage string, months_left int, _share double")
     return alike.join(table, ["stage", "months_left"]).groupBy("stage").agg(
-        F.sum("loans").alias("loans"), F.sum("balance").alias("balance"), F.sum(F.col("balance") * F.col("_share")).alias("expected_loss")
+        F.sum("loans").alias("loans"), exact_sum("balance").alias("balance"), F.sum(F.col("balance") * F.col("_share")).alias("expected_loss")
     )
 
 
@@ -172,7 +172,7 @@ def loan_yield(joined: DataFrame, clean: DataFrame) -> DataFrame:
     flows = spread.groupBy("cohort", "_month").agg(F.sum("_flow").alias("_flow"), F.sum(F.when(first, F.col("_loans"))).alias("_loans"), F.sum(F.when(first, amount)).alias("_amount"))
     cohorts = flows.groupBy("cohort").agg(
         F.sum("_loans").alias("loans"),
-        F.sum("_amount").alias("lent"),
+        exact_sum("_amount").alias("lent"),
         F.transform(F.array_sort(F.collect_list(F.struct("_month", "_flow"))), lambda x: x["_flow"]).alias("_flows"),
     )
     return cohorts.select("cohort", "loans", "lent", (100 * (F.pow(1 + monthly_rate(F.col("_flows")), 12) - 1)).alias("annual_yield_pct"))

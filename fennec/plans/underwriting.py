@@ -238,7 +238,8 @@ def counter_offers(df: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> Dat
     """Add the counter offer for requests whose only breach is LTV.
 
     ``counter_amount`` is the least of the DTI headroom loan, the LTV limit
-    loan and the income cap, rounded to cents; it is viable at no less than
+    loan and the income cap, rounded to cents; a cap that can't be computed
+    (NULL) doesn't bind.  The counter is viable at no less than
     ``counter_min_share`` of the request.  ``counter_payment`` uses the
     rounded amount at the original unrounded rate.  All four columns are
     NULL for other requests; payment and difference are NULL when the

@@ -17,8 +17,8 @@ after a restart replaces its own output instead of adding to it.
 Versions only accumulate, so once a key has shown two versions every later
 emission shows them too.  The totals therefore count a key when *all* its
 emissions are single-version, which is a plain ``min`` per key that Spark
-combines map-side, and then sum the counted lines per month.  Money is
-carried in integer cents, so sums are exact.
+combines map-side, and then sum the counted lines per month as the batch
+report does.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fennec.functions.rounding import round_half_up
+from fennec.plans.sales import monthly_sales
 from fennec.sources.io import read_stream
 from fennec.sources.schemas import BIKE_ORDERS
 
 ORDER_COLUMNS = [f.name for f in BIKE_ORDERS.fields]
-AMOUNT_COLUMNS = ["units", "revenue_cents", "profit_cents"]
+#: What the monthly totals need of a line.
+REPORT_COLUMNS = ["order_date", "order_qty", "revenue", "net_revenue"]
 
 
 def line_summaries(lines: DataFrame) -> DataFrame:
@@ -40,38 +41,20 @@ def line_summaries(lines: DataFrame) -> DataFrame:
 
     ``_version`` identifies a whole row: SHA-256 of its canonical JSON (every
     column, NULLs written out, doubles in shortest form), so equal rows have
-    equal versions.  Money becomes integer cents.
+    equal versions.
     """
     row = F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS]), {"ignoreNullFields": "false"})
-    return lines.select(
-        "order_id",
-        F.sha2(row, 256).alias("_version"),
-        F.date_format("order_date", "yyyy-MM").alias("_month"),
-        F.coalesce(F.col("order_qty").cast("long"), F.lit(0)).alias("_units"),
-        F.coalesce(F.rint(F.col("revenue") * F.lit(100.0)).cast("long"), F.lit(0)).alias("_rev"),
-        F.coalesce(F.rint(F.col("net_revenue") * F.lit(100.0)).cast("long"), F.lit(0)).alias(
-            "_profit"
-        ),
-    )
+    return lines.select("order_id", F.sha2(row, 256).alias("_version"), *REPORT_COLUMNS)
 
 
 def order_states(lines: DataFrame) -> DataFrame:
     """The per-order state of a stream of raw order lines.
 
     ``single`` is true while every line seen for the key is the same row;
-    the month and amounts are then that row's.
+    the date and amounts are then that row's.
     """
-    return (
-        line_summaries(lines)
-        .groupBy("order_id")
-        .agg(
-            (F.min("_version") == F.max("_version")).alias("single"),
-            F.min("_month").alias("year_month"),
-            F.min("_units").alias("units"),
-            F.min("_rev").alias("revenue_cents"),
-            F.min("_profit").alias("profit_cents"),
-        )
-    )
+    single = (F.min("_version") == F.max("_version")).alias("single")
+    return line_summaries(lines).groupBy("order_id").agg(single, *(F.min(c).alias(c) for c in REPORT_COLUMNS))
 
 
 def _write_batch(out_dir: str):
@@ -109,28 +92,8 @@ def start_monthly_sales_stream(
 
 
 def monthly_totals(spark: SparkSession, states_dir: str) -> DataFrame:
-    """The monthly totals table: counted single-line orders summed per month."""
+    """The monthly totals table: counted single-line orders summed per month, as the batch report sums them."""
     emitted = spark.read.parquet(states_dir)
-    per_order = emitted.groupBy("order_id").agg(
-        F.min(F.col("single").cast("int")).alias("_counted"),
-        F.min("year_month").alias("year_month"),
-        *[F.min(c).alias(c) for c in AMOUNT_COLUMNS],
-    )
-    return (
-        per_order.where(F.col("_counted") == 1)
-        .groupBy("year_month")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("units").alias("total_units"),
-            F.sum("revenue_cents").alias("_rev"),
-            F.sum("profit_cents").alias("_profit"),
-        )
-        .select(
-            "year_month",
-            F.col("total_orders").cast("bigint"),
-            F.col("total_units").cast("bigint"),
-            round_half_up(F.col("_rev").cast("double") / F.lit(100.0), 2).alias("total_revenue"),
-            round_half_up(F.col("_profit").cast("double") / F.lit(100.0), 2).alias("total_profit"),
-        )
-        .orderBy(F.col("year_month").asc_nulls_first())
-    )
+    counted = F.min(F.col("single").cast("int")).alias("_counted")
+    per_order = emitted.groupBy("order_id").agg(counted, *(F.min(c).alias(c) for c in REPORT_COLUMNS))
+    return monthly_sales(per_order.where(F.col("_counted") == 1))
