@@ -36,17 +36,13 @@ def _decided(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) ->
     return U.evaluate(_requests(spark, base_dir), as_of=as_of)
 
 
-def _evaluated(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) -> DataFrame:
-    """The underwriting working table, written once and read back.
+def _settled(df: DataFrame, *columns: str) -> DataFrame:
+    """The given columns (default: all), with later filters kept above the formulas that they come from.
 
-    Reports filter on derived columns such as ``decision``.  Pushed through
-    the staged projections of the lazy plan, such a filter would repeat the
-    whole decision formula at every level; against the written table it is
-    a plain predicate on a Parquet column, pushed into the scan.
+    Spark would else push a filter on ``decision`` and the like into the decision rules, where each
+    filtered column repeats the whole formula.  A filter never moves below the generator used here.
     """
-    path = run_dir(spark, "underwriting_work", base_dir)
-    write_report(_decided(spark, base_dir, as_of), path)
-    return spark.read.parquet(path)
+    return df.select(F.inline(F.array(F.struct(*(columns or df.columns)))))
 
 
 def assign_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,13 +130,8 @@ def decision_facts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def _facts(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Columns of the decision facts, computed when a report reads them; nothing is written.
-
-    The generator keeps a report's filters above it.  Spark would else push them into the
-    decision rules, where each filtered column repeats the whole formula.
-    """
-    facts = D.decision_facts(_decided(spark, base_dir, DEFAULT_AS_OF))
-    return facts.select(F.inline(F.array(F.struct(*columns))))
+    """Columns of the decision facts, computed when a report reads them; nothing is written."""
+    return _settled(D.decision_facts(_decided(spark, base_dir, DEFAULT_AS_OF)), *columns)
 
 
 def decision_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +159,7 @@ def tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _reviewed(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
-    return R.review(_evaluated(spark, base_dir, as_of))
+    return R.review(_settled(_decided(spark, base_dir, as_of)))
 
 
 def manual_review_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -190,7 +181,7 @@ def manual_review_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def review_checklist(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return R.review_checklist(R.reviewed(_evaluated(spark, base_dir, as_of)))
+    return R.review_checklist(R.reviewed(_settled(_decided(spark, base_dir, as_of))))
 
 
 def review_memos(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -200,7 +191,7 @@ def review_memos(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 def credit_memo_batch(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Render a credit memo per decided request and write the memos as text files."""
     root = run_dir(spark, "credit_memos", base_dir)
-    memos = M.credit_memo(_evaluated(spark, base_dir, as_of), as_of)
+    memos = M.credit_memo(_settled(_decided(spark, base_dir, as_of)), as_of)
     write_report(memos, f"{root}/table")
     table = spark.read.parquet(f"{root}/table")
     write_report(table.select("memo"), f"{root}/text", fmt="text")
