@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fennec.plans import customer_reach as reach
 from fennec.plans import sales as S
 from fennec.plans.curation import sales_load as _sales_load
 from fennec.session import run_dir
@@ -153,3 +154,17 @@ def models_bought_together(spark, base_dir):
 
 def ship_time_percentiles(spark, base_dir):
     return S.ship_time_percentiles(_orders(spark, base_dir))
+
+
+def product_bundles(spark, base_dir):
+    """Sets of models bought together; the models of each order are written once."""
+    root = run_dir(spark, "product_bundles", base_dir)
+    write_report(S.order_models(_orders(spark, base_dir)), f"{root}/baskets")
+    return S.product_bundles(spark.read.parquet(f"{root}/baskets"))
+
+
+def customer_reach(spark, base_dir):
+    """Customers of the past year per country and month; the daily summaries are stored for further questions."""
+    root = run_dir(spark, "customer_reach", base_dir)
+    write_report(reach.daily_customers(_orders(spark, base_dir)), f"{root}/daily_customers")
+    return reach.customer_reach(spark.read.parquet(f"{root}/daily_customers"))

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fennec.plans import applicants
+from fennec.plans import applicants, drift
 from fennec.plans import decisions as D
 from fennec.plans import memos as M
 from fennec.plans import review as R
@@ -218,3 +218,7 @@ def repeat_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
     root, requests = run_dir(spark, "repeat_applicants", base_dir), _requests(spark, base_dir)
     write_report(applicants.request_runs(requests), f"{root}/runs")
     return applicants.repeat_applicants(requests, spark.read.parquet(f"{root}/runs"), f"{root}/components")
+
+
+def applicant_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drift.applicant_drift(_requests(spark, base_dir))

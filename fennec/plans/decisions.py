@@ -162,7 +162,7 @@ def tier_summary(facts: DataFrame, policy: LendingPolicy = DEFAULT_POLICY) -> Da
     )
 
 
-def _submission_month() -> Column:
+def submission_month() -> Column:
     """The UTC month of ``submitted_at``, whatever the session's time zone."""
     day = F.floor(F.unix_seconds("submitted_at") / 86400).cast("int")
     return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
@@ -171,7 +171,7 @@ def _submission_month() -> Column:
 def approval_rate_by_channel_month(evaluated: DataFrame) -> DataFrame:
     """Requests, approvals and declines per intake channel and submission month."""
     decision = F.col("decision")
-    counts = evaluated.groupBy("channel", _submission_month().alias("month")).agg(
+    counts = evaluated.groupBy("channel", submission_month().alias("month")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(decision.isin(*APPROVALS)).alias("approvals"),
         F.count_if(decision == DECLINE).alias("declines"),
@@ -183,7 +183,7 @@ def late_arrival_report(evaluated: DataFrame) -> DataFrame:
     """Requests received more than 24 hours after submission, with their decisions."""
     late = F.unix_micros("received_at") - F.unix_micros("submitted_at") > 86_400_000_000
     decision = F.col("decision")
-    return evaluated.where(late).groupBy("channel", _submission_month().alias("month")).agg(
+    return evaluated.where(late).groupBy("channel", submission_month().alias("month")).agg(
         F.count(F.lit(1)).alias("late_requests"),
         F.count_if(decision == APPROVE).alias("approve"),
         F.count_if(decision == CONDITIONAL).alias("conditional_approve"),

@@ -12,6 +12,7 @@ from zero (``round_half_up``), as in the report script.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -322,17 +323,41 @@ def customer_repeat_rate(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_models(orders: DataFrame) -> DataFrame:
+    """The different models of each order; its lines have ids that are equal up to the last ``-``."""
+    line = F.coalesce("order_id", F.lit(""))
+    order = F.when(F.instr(line, "-") > 0, F.regexp_extract(line, "(?s)^.*-", 0)).otherwise(line)
+    return orders.groupBy(order.alias("_order")).agg(F.collect_set("model").alias("_models"))
+
+
+def product_bundles(baskets: DataFrame, least_share: float = 0.0005, least_size: int = 3) -> DataFrame:
+    """Sets of ``least_size`` or more models that a share of all orders holds together.
+
+    ``baskets`` is what ``order_models`` returns, best written as a table, as it is read a few
+    times.  FP-growth finds the sets without spelling out those that are too rare.
+    ``lift`` compares a set's orders with those expected if its models were bought
+    independently.  A share of all orders, not a fixed number, keeps the list short as
+    orders grow.
+    """
+    held = baskets.where(F.size("_models") > 0)
+    total = held.count()
+    if not total:
+        return held.select(F.col("_models").alias("models"), F.lit(0).cast("bigint").alias("orders"), F.lit(0.0).alias("lift"))
+    sets = FPGrowth(itemsCol="_models", minSupport=least_share).fit(held).freqItemsets
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_model"), (F.col("freq") / total).alias("_share"))
+    large = sets.where(F.size("items") >= least_size).select(F.array_sort("items").alias("models"), F.col("freq").alias("orders"))
+    shares = large.withColumn("_model", F.explode("models")).join(single, "_model").groupBy("models", "orders").agg(F.product("_share").alias("_chance"))
+    return shares.select("models", "orders", (F.col("orders") / total / F.col("_chance")).alias("lift"))
+
+
 def models_bought_together(orders: DataFrame) -> DataFrame:
     """How often two models share an order, and how that compares with chance (``lift``).
 
-    The lines of an order have ids that are equal up to the last ``-``.  Each
-    order gives one row per pair of its models, one per model (a pair with
+    Each order gives one row per pair of its models, one per model (a pair with
     itself) and one for the order; a single aggregate counts all three.  The
     windows run over these counts, at most one row per pair of models.
     """
-    line = F.coalesce("order_id", F.lit(""))
-    order = F.when(F.instr(line, "-") > 0, F.regexp_extract(line, "(?s)^.*-", 0)).otherwise(line)
-    baskets = orders.groupBy(order.alias("_order")).agg(F.collect_set("model").alias("_models"))
+    baskets = order_models(orders)
     pair = "struct<model_a:string,model_b:string>"
     own = F.array(F.struct(F.lit(None).alias("model_a"), F.lit(None).alias("model_b")).cast(pair))
     pairs = F.transform("_models", lambda a: F.transform(F.filter("_models", lambda b: b >= a), lambda b: F.struct(a.alias("model_a"), b.alias("model_b"))))
