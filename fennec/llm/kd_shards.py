@@ -2,8 +2,9 @@
 
 All documents start in one leaf.  While leaves are larger than the target, each
 is split at the weighted median of its widest dimension.  The median comes
-from sums per value, first over coarse values and then inside the one that
-holds the middle, so no task sorts a leaf's rows.
+from sums per value: first over coarse values, then over the high bits of the
+groups inside the one that holds the middle, then over the groups that share
+these bits.  So no task sorts a leaf's rows, or all its groups.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A group of equal texts stays whole if that shifts at most this share of a leaf.
-SHIFT = 0.01
+SHIFT = 0.03
+#: Groups that differ only in so many low bits are summed up together first.
+LOW_BITS = 16
 
 
 def text_dimensions(text: str = "text", language: str = "lang") -> dict[str, Column]:
@@ -24,6 +27,16 @@ def text_dimensions(text: str = "text", language: str = "lang") -> dict[str, Col
     return {"length": F.floor(64 * F.log2(1 + F.coalesce(F.length(text), F.lit(0)))).cast("bigint"), "language": (letter[0] * 256 + letter[1]).cast("bigint")}
 
 
+def shared_position(rows: DataFrame, dimensions: list[str], group: str = "group") -> DataFrame:
+    """``rows`` with the lowest value of each dimension in their group, so that a group has one position.
+
+    The lowest values are found per task first; adaptive execution splits the join of a group with very many rows.
+    """
+    lowest = rows.groupBy(F.col(group).alias("_of")).agg(*(F.min(d).alias(f"_{d}") for d in dimensions))
+    joined = rows.join(lowest, F.col(group) == F.col("_of"))
+    return joined.select(*(F.col(f"_{c}").alias(c) if c in dimensions else F.col(c) for c in rows.columns))
+
+
 def kd_shards(rows: DataFrame, dimensions: list[str], target_bytes: float, key: str = "id", weight: str = "size", group: str = "group") -> DataFrame:
     """``rows`` with ``shard``, from 0: leaves of near equal sums of ``weight``, each ``target_bytes`` at most or just above.
 
@@ -55,6 +68,13 @@ def _turned(dimensions: list[str]) -> Column:
     return F.element_at(F.array(*turns), F.col("_widest") + 1)
 
 
+def _at_half(held: DataFrame, value: str, weight: str, leaf: Window) -> DataFrame:
+    """Per leaf the value at which the sum of weights, from ``_base`` on, passes ``_half``."""
+    sums = held.groupBy("shard", "_widest", "_coarse", "_half", "_base", value).agg(F.sum(weight).alias("w"), F.count("*").alias("n"))
+    sums = sums.withColumn("_before", F.col("_base") + F.sum("w").over(leaf.orderBy(value)) - F.col("w"))
+    return sums.where((F.col("_before") < F.col("_half")) & (F.col("_before") + F.col("w") >= F.col("_half")))
+
+
 def _cuts(placed: DataFrame, dimensions: list[str], weight: str, group: str, ranges: dict[str, int]) -> list[tuple]:
     """Per leaf: the widest dimension, the coarse value and group at the weighted median, and the share of that group to its left."""
     coarse = placed.groupBy("shard", *dimensions).agg(F.sum(weight).alias("w"))
@@ -66,10 +86,9 @@ def _cuts(placed: DataFrame, dimensions: list[str], weight: str, group: str, ran
     middle = coarse.where((F.col("_before") < F.col("_half")) & (F.col("_before") + F.col("w") >= F.col("_half")))
     middle = middle.select("shard", *dimensions, "_widest", "_coarse", "_half", F.col("_before").alias("_base"))
 
-    fine = placed.join(F.broadcast(middle), ["shard", *dimensions])  # one row per leaf
-    fine = fine.groupBy("shard", "_widest", "_coarse", "_half", "_base", group).agg(F.sum(weight).alias("w"), F.count("*").alias("n"))
-    fine = fine.withColumn("_before", F.col("_base") + F.sum("w").over(leaf.orderBy(group)) - F.col("w"))
-    fine = fine.where((F.col("_before") < F.col("_half")) & (F.col("_before") + F.col("w") >= F.col("_half")))
+    held = placed.join(F.broadcast(middle), ["shard", *dimensions]).withColumn("_high", F.shiftright(group, LOW_BITS))  # one row per leaf
+    high = _at_half(held, "_high", weight, leaf).select("shard", "_high", F.col("_before").alias("_base"))
+    fine = _at_half(held.drop("_base").join(F.broadcast(high), ["shard", "_high"]), group, weight, leaf)
     missing = F.col("_half") - F.col("_before")
     nearest = (missing * 2 >= F.col("w")).cast("double")
     left = F.when((F.least(missing, F.col("w") - missing) <= SHIFT * 2 * F.col("_half")) | (F.col("n") == 1), nearest).otherwise(missing / F.col("w"))

@@ -3,10 +3,12 @@
 Pages of one site share their menus, notices and footers.  Each page is paired
 with the page of its host whose URL path is nearest, their text lines are
 aligned by longest common subsequence, and lines that both have are deleted.
-Lines inside an element that marks the article are never deleted, as articles
+Lines inside an element that marks the article are not deleted, as articles
 may quote or copy each other; lines inside elements that mark something else,
 such as ``nav`` or a class ``ad``, are always deleted.  An element around the
-article is no such element, whatever its class.
+article is no such element, whatever its class.  A part of an article whose name
+is that of something sites repeat, such as ``newsletter``, loses the lines that
+the other page has too.
 """
 
 from __future__ import annotations
@@ -43,37 +45,50 @@ _OTHER_NAMES = re.compile(
     r"disqus\w*|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|popup|modal|pagination|pager|widget|toolbar|copyright|footer)(?=$|[-_\s\d])",
     re.I,
 )
+_SUFFIX = r"(?:[-_]?(?:area|articles?|banner|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|posts?|section|slot|stories|unit|widget|wrap|wrapper|\d+))*$"
+#: Whole names of parts within an article that differ from page to page and are not of it, and of parts that sites repeat.
+_VARYING_PART = re.compile(r"^(?:ads?|advert\w*|sponsor(?:ed)?|promo|promoted|comments?|respond|disqus\w*)" + _SUFFIX, re.I)
+_REPEATED_PART = re.compile(r"^(?:banner|menus?|breadcrumbs?|cookies?|consent|notices?|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|pagination|pager|toolbar|copyright)" + _SUFFIX, re.I)
+#: Elements that hold a line of the text itself, whatever their name.
+_TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
+#: Bytes of html that one range of pages holds.
+RANGE_BYTES = 64 << 20
 #: Two pages that share more of their open text than this are copies, which show nothing about the site.
 COPY_SHARE = 0.8
 
 
-def _role(tag: str, attributes: str, inside: bool) -> tuple[int, bool]:
-    """1: marks the article, -1: marks something else, 0: neither; and whether a form or a name says
-    that it is something else, which does not hold for an element around the article."""
+def _role(tag: str, attributes: str, inside: bool) -> tuple[int, bool, bool]:
+    """1: marks the article, -1: marks something else, 0: neither; whether a form or a name says that it is
+    something else, which does not hold for an element around the article; and whether it is a part of an
+    article with the name of something that sites repeat."""
     if tag in _OTHER_TAGS or (tag == "header" and not inside):
-        return -1, False
+        return -1, False, False
     names, role, doubt = "", int(tag in ("article", "main")), tag == "form"
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), next(filter(None, values), "")
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return -1, False
+            return -1, False, False
         if name == "role" and value.lower() in _OTHER_ROLES:
-            return -1, False
+            return -1, False, False
         if name == "role" and value.lower() in ("main", "article"):
             role = 1
         doubt |= name == "role" and value.lower() == "form"
         if name in ("class", "id", "itemprop"):
             names += f" {value}"
     role = role or int(any(map(_ARTICLE_NAMES.match, names.split())))
-    return role, doubt or bool(names and tag not in ("html", "body") and _OTHER_NAMES.search(names))
+    if inside:
+        own = [] if tag in _TEXT_TAGS else names.split()
+        return role, doubt or any(map(_VARYING_PART.match, own)), any(map(_REPEATED_PART.match, own))
+    return role, doubt or bool(names and tag not in ("html", "body") and _OTHER_NAMES.search(names)), False
 
 
 class _Place(NamedTuple):
-    """Where a line stands: inside something else for sure, inside an article, the outermost article without
-    a doubtful element between, and the doubtful elements around."""
+    """Where a line stands: inside something else for sure, inside an article, in a part of it that sites repeat,
+    the outermost article without a doubtful element between, and the doubtful elements around."""
 
     other: bool = False
     inside: bool = False
+    repeated: bool = False
     article: int | None = None
     doubtful: frozenset[int] = frozenset()
 
@@ -109,7 +124,7 @@ def _ends(html: str, name: str) -> dict[int, int]:
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
-    """Each block's text on one line, with 1 inside the article, -1 inside something else, else 0."""
+    """Each block's text on one line, with 1 inside the article (2 in a part that sites repeat), -1 inside something else, else 0."""
     lines: list[tuple[str, _Place]] = []
     held: list[str] = []
     open_tags: list[tuple[str, _Place]] = [("", _Place())]
@@ -162,13 +177,15 @@ def text_lines(html: str) -> list[tuple[str, int]]:
                 open_tags.pop()
         place = open_tags[-1][1]
         if not place.other:
-            role, doubt = _role(tag, found[3], place.inside)
-            if (role or doubt) and tag == "span":
+            role, doubt, repeated = _role(tag, found[3], place.inside)
+            if (role or doubt or repeated) and tag == "span":
                 end_line()
             if role < 0:
                 place = place._replace(other=True)
             if doubt:
                 place = place._replace(article=None, doubtful=place.doubtful | {found.start()})
+            if repeated:
+                place = place._replace(repeated=True)
             if role > 0:
                 if place.article is None:
                     articles[found.start()] = place.doubtful
@@ -178,7 +195,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     held.append(html[at:])
     end_line()
     around = _around_article(lines, articles)
-    return [(text, -1 if x.other or x.doubtful - around else int(x.inside)) for text, x in lines]
+    return [(text, -1 if x.other or x.doubtful - around else x.inside + x.repeated) for text, x in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -213,17 +230,17 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[str], zones: list[int], neighbours: list[list[str]]) -> str:
-    """The article's lines, and the open lines that the nearest page doesn't share.
+    """The article's lines, less those that the nearest page shares in parts that sites repeat, and the open lines that it doesn't share.
 
     If no page can be compared, the open lines count only where no article is marked.
     """
     size = sum(len(x) for x, zone in zip(lines, zones, strict=True) if zone >= 0)
-    if 0 in zones:
+    if 0 in zones or 2 in zones:
         for other in neighbours:
             shared = common_lines(lines, other)
             if sum(len(lines[i]) for i in shared if zones[i] >= 0) <= COPY_SHARE * size:
-                return "\n".join(x for i, x in enumerate(lines) if zones[i] == 1 or zones[i] == 0 and i not in shared)
-    least = int(1 in zones)
+                return "\n".join(x for i, x in enumerate(lines) if zones[i] == 1 or zones[i] >= 0 and i not in shared)
+    least = int(max(zones, default=0) > 0)
     return "\n".join(x for x, zone in zip(lines, zones, strict=True) if zone >= least)
 
 
@@ -240,12 +257,14 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
 
     Pages are sorted by host and path over all tasks.  The first and last page
     of every range also go to the range beside it, so each page meets both
-    neighbours; the ranges' ends are one pair of keys per partition.
+    neighbours; the ranges' ends are one pair of keys per range, and there is one
+    range for every ``RANGE_BYTES`` of html.
     """
+    ranges = (pages.agg(F.sum(F.octet_length(html))).first()[0] or 0) // RANGE_BYTES + 1
     place = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^#]*)", 1), F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^#]*)", 2)
     row = F.coalesce(F.col(key).cast("string"), F.lit(""))
     given = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(html).alias("_html"), F.lower(place[0]).alias("_host"), place[1].alias("_path"), row.alias("_row"))
-    sorted_keys = given.select(*_PLACE).repartitionByRange(*_PLACE).groupBy(F.spark_partition_id().alias("p"))
+    sorted_keys = given.select(*_PLACE).repartitionByRange(ranges, *_PLACE).groupBy(F.spark_partition_id().alias("p"))
     ends = sorted(tuple(map(tuple, x)) for x in sorted_keys.agg(F.min(F.struct(*_PLACE)).alias("low"), F.max(F.struct(*_PLACE)).alias("high")).select("low", "high").collect())
     lows, highs = [x[0] for x in ends], [x[1] for x in ends]
     fields = {f.name: f for f in given.schema}

@@ -123,7 +123,9 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         *(x.alias(name) for name, x in kd_shards.text_dimensions().items()),
     ).checkpoint()
     total = docs.agg(F.sum("size")).first()[0] or 0
-    placed = kd_shards.kd_shards(docs, ["length", "language"], max(1, total / 8)).withColumn("_one", F.lit(1))
+    dimensions = ["length", "language"]
+    docs = kd_shards.shared_position(docs, dimensions).checkpoint()
+    placed = kd_shards.kd_shards(docs, dimensions, max(1, total / 8)).withColumn("_one", F.lit(1))
     return running_sums(placed, ["shard"], ["id"], {"slot": "_one"}).select(
         F.col("id").alias("doc_id"),
         "size",

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, similar, spots, toxicity
+from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, queries, similar, spots, toxicity
 from fennec.llm.components import components
 from fennec.llm.offsets import running_sums
 
@@ -232,3 +232,27 @@ def test_common_lines():
         found = sorted(page_text.common_lines(a, b))
         rest = iter(b)
         assert len(found) == length[-1, -1] and all(a[i] in rest for i in found)
+
+
+@pytest.mark.parametrize("part", ['<h2 id="cookies">{}</h2>', '<div class="share-price">{}</div>', '<section id="related-work">{}</section>', '<p class="notice">{}</p>'])
+def test_parts_of_an_article_are_kept_whatever_their_name(part):
+    lines = page_text.text_lines(f"<article><p>One</p>{part.format('Two')}<p>Three</p></article>")
+    assert lines == [("One", 1), ("Two", 1), ("Three", 1)]
+
+
+def test_differencing_decides_on_parts_that_sites_repeat():
+    page = '<article><p>{0}</p><div class="newsletter-box">Get our news<p>{0} letter</p></div><div class="comment-list">{0} says</div><div class="ad">Buy {0}</div></article>'
+    a, b = (page_text.text_lines(page.format(x)) for x in ("First", "Other"))
+    lines, zones = map(list, zip(*a, strict=True))
+    assert page_text.main_text(lines, zones, [[x for x, _ in b]]) == "First\nFirst letter"
+    assert page_text.main_text(lines, zones, []) == "First\nGet our news\nFirst letter"
+
+
+def test_equal_texts_of_several_languages_share_a_shard(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    texts = [*("word " * n for n in draw.integers(1, 400, 300)), None, ""]
+    rows = [(i, texts[k], str(draw.choice(["en", "de", "fr", "es"]))) for i, k in enumerate(draw.integers(0, len(texts), 3000))]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_shards(spark, str(tmp_path)).toPandas()
+    assert found.groupby("text_crc32").shard.nunique().max() == 1
+    assert found.groupby("shard")["size"].sum().between(0.93 * found["size"].sum() / 8, 1.07 * found["size"].sum() / 8).all()
