@@ -330,7 +330,7 @@ def order_models(orders: DataFrame) -> DataFrame:
     return orders.groupBy(order.alias("_order")).agg(F.collect_set("model").alias("_models"))
 
 
-def product_bundles(baskets: DataFrame, least_share: float = 0.0005, least_size: int = 3) -> DataFrame:
+def product_bundles(baskets: DataFrame, least_share: float = 0.0002, least_size: int = 3) -> DataFrame:
     """Sets of ``least_size`` or more models that a share of all orders holds together.
 
     ``baskets`` is what ``order_models`` returns, best written as a table, as it is read a few
