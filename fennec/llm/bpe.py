@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fennec.llm.columns import numbered
 from fennec.llm.words import Words, slices, word_hashes
 
 #: The split pattern that belongs to the rank files.
@@ -204,13 +205,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: l
     columns to return (default: all); one named ``tokens`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in (text, "tokens")]
-    given = docs.select(*keep, text)
+    given, named = numbered(docs.select(*keep, text))
+    text, names, keep = named[text], keep, [named[c] for c in keep]
     total = given.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = int(max(1, -(-total // PER_BUCKET)))
     held = _Shared(docs.sparkSession, ranks)
     schema = T.StructType([*(given.schema[c] for c in keep), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
     encoded = given.mapInArrow(_split(text, keep, buckets), _SENT).groupBy("bucket").applyInArrow(_encode_words(held), _SENT)
-    return encoded.groupBy("slice").applyInArrow(_assemble(keep, buckets), schema)
+    return encoded.groupBy("slice").applyInArrow(_assemble(keep, buckets), schema).toDF(*names, "tokens")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", column: str = "decoded") -> DataFrame:

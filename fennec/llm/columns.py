@@ -36,6 +36,20 @@ def add_columns(
     return given.mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its columns named by number, and these names by the old ones, so that no column clashes with an operator's own."""
+    names = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def row_digest(docs: DataFrame) -> Column:
     """A 128-bit digest of all columns of a row.  Only rows that are equal throughout share it."""
     return F.unhex(F.md5(F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).cast("binary")))

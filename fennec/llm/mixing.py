@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fennec.llm.columns import row_digest
+from fennec.llm.columns import numbered, row_digest
 from fennec.llm.offsets import running_sums
 
 BLOCK_WORDS = 1024
@@ -105,6 +105,11 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     repeated key are documents of their own.  ``n_chars``, if there, is counted
     anew.
     """
+    given, names = numbered(docs)
+    return _mix(given, names[key], names[text], names[source], names.get("n_chars")).toDF(*names)
+
+
+def _mix(docs: DataFrame, key: str, text: str, source: str, n_chars: str | None) -> DataFrame:
     sized, targets = size_and_targets(docs, key, text, source)
     drawn = draw_blocks(sized, targets).groupBy("id", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_taken"))
     words = F.regexp_extract_all(F.col(text), F.lit(f"{_WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
@@ -113,6 +118,6 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     joined = texts.join(drawn.withColumn("_row", F.col("id.row")).drop("id"), "_row").withColumn("_words", words)
     cut = F.array_join(F.flatten(F.transform("_taken", lambda x: F.slice("_words", (x["first"] + 1).cast("int"), x["n_words"].cast("int")))), "")
     mixed = joined.withColumn(text, cut)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    if n_chars:
+        mixed = mixed.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
     return mixed.select(docs.columns)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fennec.llm.columns import numbered
 from fennec.llm.words import SPACE, Words, find_words, ngram_hashes, slices, spans, text_bytes, whole_runs, word_hashes
 
 #: Bytes of text that a task compares at once, and for which one bucket is made.
@@ -187,7 +188,12 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     stays null and has no words.  Rows with a null key neither lose words nor
     make others lose them; nor do rows that share a key, to each other.
     """
-    docs = docs.drop("n_words", "n_removed", "_cuts")
+    docs = docs.drop("n_words", "n_removed")
+    given, names = numbered(docs)
+    return _remove(given, names[key], names[text], width).toDF(*names, "n_words", "n_removed")
+
+
+def _remove(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     cuts = repeated_ranges(docs, key, text, width).groupBy("owner").agg(F.collect_list(F.struct("first", "last")).alias("_cuts"))
     joined = docs.join(cuts, F.col(key) == F.col("owner"), "left").drop("owner")
     names = docs.columns

@@ -256,3 +256,22 @@ def test_equal_texts_of_several_languages_share_a_shard(spark, tmp_path):
     found = queries.document_shards(spark, str(tmp_path)).toPandas()
     assert found.groupby("text_crc32").shard.nunique().max() == 1
     assert found.groupby("shard")["size"].sum().between(0.93 * found["size"].sum() / 8, 1.07 * found["size"].sum() / 8).all()
+
+
+def test_columns_with_the_operators_own_names(spark):
+    """Extra columns named like inner ones come back unchanged, from operators and pipeline stages."""
+    extra = ["owner", "turn", "_words", "_cuts", "_row", "_digest", "score", "_score", "id", "size", "slot", "key", "code", "bands", "group_id", "tokens_", "given_0"]
+    texts = [f"{' '.join(f'w{(i * k) % 97}' for k in range(30))} end" for i in range(1, 30)] + [None]
+    rows = [(i, t, "en", "s", 5, *(f"{c}{i}" for c in extra)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *extra])
+    wanted = {r[0]: r[5:] for r in rows}
+    made = {
+        "passages": passages.remove_repeated(docs),
+        "mix": mixing.mix_documents(docs),
+        "tokens": bpe.encode(docs, bpe.read_ranks()),
+        "cut": corpus_pipeline.cut_passages(spark, docs, ""),
+        "one": corpus_pipeline.keep_one_of_alike(spark, docs, ""),
+    }
+    for name, found in made.items():
+        held = found.select("doc_id", *extra).collect()
+        assert held and all(tuple(r)[1:] == wanted[r.doc_id] for r in held), name
