@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm import bpe, mixing, passages, quality, similar
-from fennec.llm.columns import labelled_sample, row_digest
+from fennec.llm.columns import free_name, labelled_sample, numbered, row_digest
 from fennec.llm.queries import PREDICTED_FROM, TRAINING_ROWS, table
 from fennec.session import shared_dir
 
@@ -22,15 +22,17 @@ from fennec.session import shared_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit(labelled_sample(docs, table(spark, sf_dir, "labels"), "doc_id", "quality", TRAINING_ROWS))
-    return quality.score(docs, model, column="_score").where(F.col("_score") >= PREDICTED_FROM).select(docs.columns)
+    score = free_name(docs, "score")
+    return quality.score(docs, model, column=score).where(F.col(score) >= PREDICTED_FROM).select(docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row: that with the lowest id, or any if none has an id."""
-    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_digest(docs).alias("digest")))
-    first = similar.near_duplicates(keyed, "_row").where("_row <=> group_id").select(F.col("_row.digest").alias("_digest")).distinct()
+    given, names = numbered(docs)
+    keyed = given.withColumn("_row", F.struct(F.col(names["doc_id"]).isNull().alias("unnamed"), F.col(names["doc_id"]).alias("doc_id"), row_digest(given).alias("digest")))
+    first = similar.near_duplicates(keyed, "_row", names["text"]).where("_row <=> group_id").select(F.col("_row.digest").alias("_digest")).distinct()
     kept = keyed.withColumn("_digest", F.col("_row.digest")).join(first, "_digest", "left_semi")
-    return kept.dropDuplicates(["_digest"]).select(docs.columns)
+    return kept.dropDuplicates(["_digest"]).select(given.columns).toDF(*names)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
