@@ -10,6 +10,8 @@ these bits.  So no task sorts a leaf's rows, or all its groups.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 SHIFT = 0.03
 #: Groups that differ only in so many low bits are summed up together first.
 LOW_BITS = 16
+#: Parts into which the rows of one group are dealt.
+PARTS = 32
 
 
 def text_dimensions(text: str = "text", language: str = "lang") -> dict[str, Column]:
@@ -30,11 +34,15 @@ def text_dimensions(text: str = "text", language: str = "lang") -> dict[str, Col
 def shared_position(rows: DataFrame, dimensions: list[str], group: str = "group") -> DataFrame:
     """``rows`` with the lowest value of each dimension in their group, so that a group has one position.
 
-    The lowest values are found per task first; adaptive execution splits the join of a group with very many rows.
+    Only groups whose rows differ are joined back.  Each has a copy per part, and its rows are dealt
+    to the parts by a hash, so a group with very many rows is spread over tasks.
     """
-    lowest = rows.groupBy(F.col(group).alias("_of")).agg(*(F.min(d).alias(f"_{d}") for d in dimensions))
-    joined = rows.join(lowest, F.col(group) == F.col("_of"))
-    return joined.select(*(F.col(f"_{c}").alias(c) if c in dimensions else F.col(c) for c in rows.columns))
+    lowest = rows.groupBy(F.col(group).alias("_of")).agg(*(f(d).alias(f"_{n}{d}") for d in dimensions for n, f in (("", F.min), ("high_", F.max))))
+    apart = reduce(or_, (F.col(f"_{d}") < F.col(f"_high_{d}") for d in dimensions))
+    lowest = lowest.where(apart).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = rows.withColumn("_dealt", F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)).cast("int"))
+    joined = dealt.join(lowest, (F.col(group) == F.col("_of")) & (F.col("_dealt") == F.col("_part")), "left")
+    return joined.select(*(F.coalesce(f"_{c}", c).alias(c) if c in dimensions else F.col(c) for c in rows.columns))
 
 
 def kd_shards(rows: DataFrame, dimensions: list[str], target_bytes: float, key: str = "id", weight: str = "size", group: str = "group") -> DataFrame:
