@@ -51,8 +51,8 @@ _VARYING_PART = re.compile(r"^(?:ads?|advert\w*|sponsor(?:ed)?|promo|promoted|co
 _REPEATED_PART = re.compile(r"^(?:banner|menus?|breadcrumbs?|cookies?|consent|notices?|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|pagination|pager|toolbar|copyright)" + _SUFFIX, re.I)
 #: Elements that hold a line of the text itself, whatever their name.
 _TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
-#: Bytes of html that one range of pages holds.
-RANGE_BYTES = 64 << 20
+#: Bytes of html that one range of pages holds.  The driver keeps two keys per range, about 1 MB for 100 GB of pages.
+RANGE_BYTES = 16 << 20
 #: Two pages that share more of their open text than this are copies, which show nothing about the site.
 COPY_SHARE = 0.8
 
@@ -247,7 +247,7 @@ def main_text(lines: list[str], zones: list[int], neighbours: list[list[str]]) -
 _PLACE = ["_host", "_path", "_row"]
 
 
-def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``key``, ``url`` and ``text``, the main text of each page, one line per block.
 
     The whole page is read.  A null or empty page has an empty text.  A page
@@ -258,9 +258,9 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     Pages are sorted by host and path over all tasks.  The first and last page
     of every range also go to the range beside it, so each page meets both
     neighbours; the ranges' ends are one pair of keys per range, and there is one
-    range for every ``RANGE_BYTES`` of html.
+    range for every ``range_bytes`` of html.
     """
-    ranges = (pages.agg(F.sum(F.octet_length(html))).first()[0] or 0) // RANGE_BYTES + 1
+    ranges = (pages.agg(F.sum(F.octet_length(html))).first()[0] or 0) // range_bytes + 1
     place = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^#]*)", 1), F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^#]*)", 2)
     row = F.coalesce(F.col(key).cast("string"), F.lit(""))
     given = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(html).alias("_html"), F.lower(place[0]).alias("_host"), place[1].alias("_path"), row.alias("_row"))
