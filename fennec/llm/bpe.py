@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fennec.llm.columns import numbered
+from fennec.llm.packets import pack_numbers, unpack_numbers
 from fennec.llm.words import Words, slices, word_hashes
 
 #: The split pattern that belongs to the rank files.
@@ -69,18 +70,6 @@ class _Shared:
         return self.held.value
 
 
-def _pack(x: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, byte by byte of their places, as small numbers leave most places empty."""
-    flat = np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
-    return len(x).to_bytes(8, "little") + pa.Codec("zstd", compression_level=7).compress(flat, asbytes=True)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    flat = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(flat.reshape(4, n).T).view("<u4").ravel()
-
-
 _SENT = "slice bigint, bucket int, ordered boolean, lengths binary, body binary"
 _SENT_ARROW = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("ordered", pa.bool_()), ("lengths", pa.binary()), ("body", pa.binary())])
 
@@ -127,11 +116,11 @@ def _split(text: str, keep: list[str], buckets: int):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rest.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_batch(rest)
-        rows = [(name, name % buckets, True, _pack(number[flat]), sink.getvalue().to_pybytes())]
+        rows = [(name, name % buckets, True, pack_numbers(number[flat]), sink.getvalue().to_pybytes())]
         data, ends = _bytes_of(held.take(pa.array(dealt)))
         for b in np.flatnonzero(np.diff(edges)).tolist():
             own = ends[edges[b] : edges[b + 1] + 1]
-            rows.append((name, b, False, _pack(np.diff(own)), _squeeze(data[own[0] : own[-1]].tobytes())))
+            rows.append((name, b, False, pack_numbers(np.diff(own)), _squeeze(data[own[0] : own[-1]].tobytes())))
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +147,7 @@ def _encode_words(held: _Shared):
                 rows.append((name.as_py(), bucket.as_py(), True, lengths.as_py(), body.as_py()))
                 continue
             joined, ids = _unsqueeze(body.as_py()), []
-            ends = np.cumsum(_unpack(lengths.as_py()).astype(np.int64)).tolist()
+            ends = np.cumsum(unpack_numbers(lengths.as_py()).astype(np.int64)).tolist()
             for a, b in zip([0, *ends[:-1]], ends, strict=True):
                 word = joined[a:b]
                 found = known.get(word)
@@ -167,7 +156,7 @@ def _encode_words(held: _Shared):
                 ids.append(found)
             width = 2 if held.small else 4
             tokens = np.frombuffer(b"".join(ids), f"<u{width}")
-            rows.append((name.as_py(), bucket.as_py(), False, _pack(np.array([len(x) // width for x in ids])), _pack(tokens)))
+            rows.append((name.as_py(), bucket.as_py(), False, pack_numbers(np.array([len(x) // width for x in ids])), pack_numbers(tokens)))
         return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _SENT_ARROW.types, strict=True)], schema=_SENT_ARROW)
 
     return run
@@ -181,9 +170,9 @@ def _assemble(keep: list[str], buckets: int):
         counts, tokens = [none] * buckets, [none] * buckets
         for bucket, ordered, lengths, body in zip(*(table.column(c) for c in ("bucket", "ordered", "lengths", "body")), strict=True):
             if ordered.as_py():
-                order, rest = _unpack(lengths.as_py()).view(np.int32), pa.ipc.open_stream(body.as_py()).read_all().combine_chunks()
+                order, rest = unpack_numbers(lengths.as_py()).view(np.int32), pa.ipc.open_stream(body.as_py()).read_all().combine_chunks()
             else:
-                counts[bucket.as_py()], tokens[bucket.as_py()] = _unpack(lengths.as_py()).view(np.int32), _unpack(body.as_py()).view(np.int32)
+                counts[bucket.as_py()], tokens[bucket.as_py()] = unpack_numbers(lengths.as_py()).view(np.int32), unpack_numbers(body.as_py()).view(np.int32)
         sizes = np.array([len(x) for x in counts], np.int32)
         if order is None or (order // buckets >= sizes[order % buckets]).any():
             raise RuntimeError("a slice of documents changed while it was read again; run the job once more")

@@ -101,7 +101,8 @@ def test_unknown_token_ids_are_an_error(spark):
         bpe.decode(ids, {b"a": 0, b"d": 3}).collect()
 
 
-def test_rules(docs):
+def test_rules(docs, monkeypatch):
+    monkeypatch.setattr(perplexity, "BUCKET_BYTES", 30_000)
     model = perplexity.build_model(perplexity.count_ngrams(docs))
     packed, _ = perplexity._packed(pa.array(["w1 the"]))
     context = packed[-1] >> 6 << 6
@@ -111,11 +112,43 @@ def test_rules(docs):
         w = WORD.findall(text or "")
         times = Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4))
         twice = {j for k in range(len(w) - 4) if times[tuple(w[k : k + 5])] > 1 for j in range(k, k + 5)}
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words) == (len(w), sum(map(len, w)), len(twice))
+        assert (rows[i].n_symbols, rows[i].n_dup_lines) == (sum(x in "#*$%&|<>" for x in text or ""), len(lines) - len(set(lines)))
         assert rows[i].base_failed == (len(w) < 10 or 100 * len(twice) > 20 * len(w))
         assert not (rows[i].base_failed and rows[i].kept)
 
 
+def test_bits_per_word(docs, monkeypatch):
+    """Against probabilities worked out word by word; several buckets hold the words."""
+    monkeypatch.setattr(perplexity, "BUCKET_BYTES", 30_000)
+    model = perplexity.build_model(perplexity.count_ngrams(docs))
+    rows = perplexity.measure(docs, model, keep=["text"]).collect()
+    times = Counter(w for r in rows for w in WORD.findall(r.text or ""))
+    one, two, three, four = (max(1, sum(n == k for n in times.values())) for k in (1, 2, 3, 4))
+    y = one / (one + 2 * two)
+    taken = [min(max(x, 0.1), most) for x, most in ((1 - 2 * y * two / one, 0.9), (2 - 3 * y * three / two, 1.9), (3 - 4 * y * four / three, 2.9))]
+    left, total = sum(taken[min(n, 3) - 1] for n in times.values()), sum(times.values())
+
+    def bits(word: str) -> float:
+        spelled = model.log2(perplexity._packed(pa.array([word + " "]))[0]).sum()
+        return -np.log2((times[word] - taken[min(times[word], 3) - 1] + left * 2.0**spelled) / total)
+
+    known = {w: bits(w) for w in times}
+    assert len(rows) == docs.count()
+    for row in rows:
+        w = WORD.findall(row.text or "")
+        assert row.bits == (pytest.approx(sum(map(known.get, w)) / len(w), abs=0.05) if w else None)
+
+
+def test_bands_reject_noise_and_boilerplate(spark):
+    """Scores made up for the test: most texts near 10 bits a word, one far above and one far below."""
+    rows = [(i, "en", 200, 0, 10 + (i % 21 - 10) / 20) for i in range(400)]
+    rows += [(400, "en", 200, 0, 16.0), (401, "en", 200, 0, 7.0), (402, "en", 200, 0, None), (403, "en", 12, 0, 8.5)]
+    judged = perplexity.apply_rules(spark.createDataFrame(rows, "doc_id int, lang string, n_words int, n_repeat_words int, bits double"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {400, 401, 402}
+
+
 def test_mix_meets_its_targets(docs):
     known = docs.where("doc_id is not null")
     sized, targets = mixing.size_and_targets(known)
