@@ -1,32 +1,21 @@
-"""Connected components of a table of links, without gathering any component."""
+"""Connected components of a table of links between texts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from fennec.operators import components as general
+from fennec.session import shared_dir
 
 
 def components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (columns ``a`` and ``b``), as ``node`` and ``component``.
 
-    A component is named by its smallest node.  Each round points every node's
-    larger neighbours, then the node and its smaller neighbours, at the
-    smallest one ("large star" and "small star"); groups of near copies are
-    dense and settle in a few rounds.  All steps are joins and minima over
-    pairs, and each round is written to the checkpoint folder.  Links with a
-    null end or from a node to itself are ignored.
+    A component is named by its smallest node.  All links of a large group end
+    at its smallest text after a few rounds; they are joined where they lie and
+    don't meet in one task.  Each round is written to the shared folder.  Links
+    with a null end or from a node to itself are ignored.
     """
-    a, b = F.col("a"), F.col("b")
-    held = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
-    seen = None
-    while True:
-        state = held.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or not state[0]:
-            return held.select(a.alias("node"), b.alias("component")).union(held.select(b, b)).distinct()
-        seen = state
-        both = held.union(held.select(b, a))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.join(lowest, "a").where(b > a).select(b.alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where(b != F.col("low")).select("b", "low").union(lowest)
-        held = small.toDF("a", "b").distinct().checkpoint()
+    return general.components(links, f"{shared_dir(links.sparkSession)}/components-{uuid.uuid4().hex}")
