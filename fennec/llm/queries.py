@@ -174,6 +174,6 @@ def fingerprints(edited: DataFrame) -> DataFrame:
         "edited_sha256",
         spots.fingerprint(F.col("text")).alias("fingerprint"),
         spots.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        spots.likeness(F.col("text"), F.col("edited"), 0.05).alias("near_edited"),
-        spots.likeness(F.col("text"), F.col("next_text"), 0.05).alias("near_next"),
+        spots.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        spots.likeness(F.col("text"), F.col("next_text")).alias("near_next"),
     )
