@@ -43,16 +43,18 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document's toxicity; the labels of fold 2 of 4 are held out of training.
 
-    ``toxic`` is the verdict by the threshold of the document's language, which
-    comes from the scores of harmless labelled documents outside the held-out fold.
+    ``toxic`` is the verdict by the threshold of the document's language.  It comes
+    from a fifth of the harmless labelled documents, none of them held out, which
+    the model is not fitted on.
     """
     docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
     held_out = fold("doc_id", 4) == 2
     known = labels.where(~held_out)
     share = known.agg(F.avg("toxic")).first()[0]
-    model = toxicity.fit(labelled_sample(docs, known, "doc_id", "toxic", TRAINING_ROWS), share)
+    unseen = (F.col("toxic") == 0) & (F.pmod(F.xxhash64(F.lit("threshold"), "doc_id"), F.lit(5)) == 0)
+    model = toxicity.fit(labelled_sample(docs, known.where(~unseen), "doc_id", "toxic", TRAINING_ROWS), share)
     scored = toxicity.score(docs, model, keep=["doc_id", "lang"]).checkpoint()
-    thresholds = toxicity.calibrate(scored.join(known.select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    thresholds = toxicity.calibrate(scored.join(known.where(unseen).select("doc_id", F.col("toxic").alias("label")), "doc_id"))
     return toxicity.judge(scored, thresholds).select(
         "doc_id",
         held_out.alias("held_out"),

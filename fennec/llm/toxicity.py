@@ -187,13 +187,18 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str
 
 
 def calibrate(scored: DataFrame, language: str = "lang", label: str = "label", column: str = "score", clean: float = 0.995) -> DataFrame:
-    """Per language, the threshold that ``clean`` of the harmless labelled rows stay under.
+    """Per language, the threshold that ``clean`` of its harmless labelled rows stay under.
 
-    One row per language: ``language`` and ``threshold``, at least 0.3 so that a
-    language with few labelled rows isn't judged by their noise.
+    The rows should not be among those that the model was fitted on, as it
+    scores these too low.  One row per language: ``language`` and ``threshold``.
+    A language with too few rows to have one above that share takes the
+    threshold of all languages together.
     """
     harmless = scored.where(F.col(label) == 0)
-    return harmless.groupBy(language).agg(F.greatest(F.lit(0.3), F.percentile_approx(column, clean, 1000)).alias("threshold"))
+    limit = F.percentile_approx(column, clean, 10_000)
+    common = harmless.agg(limit).first()[0]
+    enough = F.count(column) >= 1 / (1 - clean) - 1e-6
+    return harmless.groupBy(language).agg(F.when(enough, limit).otherwise(F.lit(common)).alias("threshold"))
 
 
 def judge(scored: DataFrame, thresholds: DataFrame, language: str = "lang", column: str = "score", default: float = 0.5) -> DataFrame:

@@ -141,6 +141,19 @@ def test_bits_per_word(docs, monkeypatch):
         assert row.bits == (pytest.approx(sum(map(known.get, w)) / len(w), abs=0.05) if w else None)
 
 
+def test_each_language_has_its_own_toxicity_threshold(spark):
+    """Scores made up for the test: harmless German texts score higher than English ones, and French has few."""
+    rows = [(lang, 0, i / 1000 + low) for lang, low, n in (("en", 0.0, 100), ("de", 0.5, 100), ("fr", 0.9, 3)) for i in range(n)]
+    scored = spark.createDataFrame([*rows, ("en", 1, 0.99)], "lang string, label int, score double")
+    thresholds = toxicity.calibrate(scored, clean=0.95)
+    found = {r.lang: r.threshold for r in thresholds.collect()}
+    assert found["en"] == pytest.approx(0.094, abs=0.002)
+    assert found["de"] == pytest.approx(0.594, abs=0.002)
+    assert 0.58 < found["fr"] < 0.6
+    judged = toxicity.judge(spark.createDataFrame([("en", 0.2), ("de", 0.2), ("es", 0.6)], "lang string, score double"), thresholds)
+    assert {r.lang: r.toxic for r in judged.collect()} == {"en": True, "de": False, "es": True}
+
+
 def test_bands_reject_noise_and_boilerplate(spark):
     """Scores made up for the test: most texts near 10 bits a word, one far above and one far below."""
     rows = [(i, "en", 200, 0, 10 + (i % 21 - 10) / 20) for i in range(400)]
