@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fennec.operators.dealing import tasks_for
 from fennec.plans import loan_outcomes, loan_timeline, risk_model
 from fennec.plans import portfolio as P
 from fennec.plans import servicing as V
@@ -189,9 +190,12 @@ def scheduled_cash_flow(spark, base_dir):
     return V.scheduled_cash_flow(joined)
 
 
+def _reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_table(spark, table_path(base_dir, "loan_status_history"), "loan_status_history", schema=LOAN_STATUS_HISTORY)
+
+
 def _checked_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = load_table(spark, table_path(base_dir, "loan_status_history"), "loan_status_history", schema=LOAN_STATUS_HISTORY)
-    return V.checked_history(history, _loans(spark, base_dir))
+    return V.checked_history(_reports(spark, base_dir), _loans(spark, base_dir))
 
 
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +243,8 @@ def delinquency_spells(spark, base_dir):
 
 
 def status_when_due(spark, base_dir):
-    return loan_timeline.status_when_due(_joined(spark, base_dir), _history(spark, base_dir))
+    tasks = tasks_for(_reports(spark, base_dir))
+    return loan_timeline.status_when_due(_joined(spark, base_dir), _history(spark, base_dir), tasks)
 
 
 # The fifteen result sets of the portfolio report script, in script order.

@@ -37,18 +37,20 @@ def _first_due(day: Column) -> Column:
     return months + (F.add_months("funded_date", months) < day).cast("int")
 
 
-def status_when_due(joined: DataFrame, clean: DataFrame) -> DataFrame:
+def status_when_due(joined: DataFrame, clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every payment due so far, with the latest report of its loan on that day.
 
     ``joined`` holds funded loans with their applications.  A report holds from its
     date to the day before the next one, so the payments due in between follow from
     the dates alone: reports and payments are never joined.  A row without a date
     stands for the time before a loan's first report.  Payments run up to the latest
-    report of any loan.
+    report of any loan.  ``tasks`` is the number of tasks that share the loans
+    (default: as the session has it).
     """
     loans = joined.select("loan_id", "funded_date", "term_months", F.col("monthly_payment").alias("amount"), F.lit(True).alias("_loan"))
     reports = clean.where(F.col("as_of_date").isNotNull()).select("loan_id", "as_of_date", "status", "days_past_due")
     events = loans.unionByName(reports, allowMissingColumns=True)
+    events = events.repartition(tasks, "loan_id") if tasks else events
     whole, ordered = Window.partitionBy("loan_id"), Window.partitionBy("loan_id").orderBy(F.col("as_of_date").asc_nulls_first())
     known = {c: F.first(c, ignorenulls=True).over(whole) for c in ("funded_date", "term_months", "amount", "_loan")}
     latest = clean.agg(F.max("as_of_date")).scalar()

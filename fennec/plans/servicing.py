@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fennec.functions.rounding import exact_sum
+from fennec.operators.dealing import tasks_for
 
 FINAL_STATUSES = ("Paid Off", "Charged Off", "Default")
 CLEAN_COLUMNS = ["loan_id", "as_of_date", "status", "days_past_due", "funded_date", "months_on_book"]
@@ -24,24 +25,29 @@ def _first_day(c: str) -> Column:
     return F.trunc(c, "month")
 
 
-def checked_history(history: DataFrame, loans: DataFrame) -> DataFrame:
+def checked_history(history: DataFrame, loans: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every distinct report with its loan's funding date, months on book and ``reason``.
 
-    ``reason`` is NULL for a usable report.  Copies are reduced inside each task
-    before the one shuffle by loan and date.
+    ``reason`` is NULL for a usable report.  The one shuffle is by loan, over ``tasks``
+    tasks (default: by the number of reports), so whatever follows per loan needs no
+    other.  Inside a task, reports are sorted once and compared with their neighbours.
     """
-    versions = history.groupBy("loan_id", "as_of_date").agg(F.collect_set(F.struct("status", "days_past_due")).alias("_versions"))
-    funding = loans.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.min("funded_date").alias("funded_date"), F.lit(True).alias("_known"))
+    tasks = tasks or tasks_for(history)
+    date = Window.partitionBy("loan_id", "as_of_date")
+    report = F.struct("status", "days_past_due")
+    dealt = history.select("loan_id", "as_of_date", "status", "days_past_due").repartition(tasks, "loan_id")
+    compared = dealt.withColumn("_new", (~report.eqNullSafe(F.lag(report).over(date.orderBy("status", "days_past_due")))).cast("int"))
+    versions = compared.withColumn("_versions", F.sum("_new").over(date)).where("_new = 1")
+    funding = loans.where(F.col("loan_id").isNotNull()).select("loan_id", "funded_date").repartition(tasks, "loan_id")
+    funding = funding.groupBy("loan_id").agg(F.min("funded_date").alias("funded_date"), F.lit(True).alias("_known"))
     age = _months("as_of_date") - _months("funded_date")
     reason = (
-        F.when(F.size("_versions") > 1, "conflicting reports")
+        F.when(F.col("_versions") > 1, "conflicting reports")
         .when(F.col("_known").isNull(), "unknown loan")
         .when(age < 0, "before the funding month")
     )
     joined = versions.join(funding, "loan_id", "left").withColumns({"months_on_book": age.cast("int"), "reason": reason})
-    return joined.select("*", F.explode("_versions").alias("_report")).select(
-        "loan_id", "as_of_date", "_report.status", "_report.days_past_due", "funded_date", "months_on_book", "reason"
-    )
+    return joined.select("loan_id", "as_of_date", "status", "days_past_due", "funded_date", "months_on_book", "reason")
 
 
 def clean_history(checked: DataFrame) -> DataFrame:
