@@ -12,6 +12,7 @@ from fennec.operators import dealing
 from fennec.plans import servicing
 
 HISTORY_REPORTS = [
+    "lifetime_loss_forecast",
     "status_when_due",
     "servicing_history_load",
     "vintage_default_curve",
