@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fennec.plans.portfolio import funded
-from fennec.plans.sales import load_orders, quarantined_lines
+from fennec.plans.sales import ORDER_COLUMNS, sorted_out
 from fennec.plans.underwriting import distinct_requests
 from fennec.sources.io import create_table, key_violations, write_report
 from fennec.sources.schemas import BIKE_ORDERS
@@ -59,16 +60,18 @@ def sales_load(spark: SparkSession, lines: DataFrame, out_dir: str, base_dir: st
 
     The catalog table is named ``orders_`` and a digest of the input folder, so
     inputs never mix.  It is declared once and points at the newest load; an
-    earlier load's files stay readable.  Lines of conflicting order_ids go to
-    ``out_dir/quarantine``.  Returns the loaded rows.
+    earlier load's files stay readable.  All lines are shuffled and written once,
+    in two folders of ``out_dir/lines``; those of conflicting order_ids are then
+    copied to ``out_dir/quarantine``.  Returns the loaded rows.
     """
-    location, table = f"{out_dir}/orders", f"orders_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
+    location, table = f"{out_dir}/lines/conflicting=false", f"orders_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
     create_table(spark, table, location, BIKE_ORDERS)
-    load_orders(lines).write.mode("overwrite").format("parquet").save(location)
-    write_report(quarantined_lines(lines), f"{out_dir}/quarantine")
+    sorted_out(lines).write.mode("overwrite").partitionBy("conflicting").parquet(f"{out_dir}/lines")
+    written = spark.read.schema(T.StructType([*BIKE_ORDERS, T.StructField("conflicting", T.BooleanType())])).parquet(f"{out_dir}/lines")
+    write_report(written.where("conflicting").select(*ORDER_COLUMNS), f"{out_dir}/quarantine")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
-    return spark.read.schema(BIKE_ORDERS).parquet(location)
+    return written.where("not conflicting").select(*ORDER_COLUMNS)
 
 
 def request_validation(requests: DataFrame) -> DataFrame:

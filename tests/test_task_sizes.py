@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fennec.jobs import portfolio
+from fennec.jobs import portfolio, sales
 from fennec.operators import dealing
-from fennec.plans import servicing
+from fennec.plans import curation, servicing
+from fennec.plans import sales as sales_plans
 
 HISTORY_REPORTS = [
     "lifetime_loss_forecast",
@@ -40,3 +41,18 @@ def test_history_reports_count_before_they_shuffle(spark, sf0001, monkeypatch, n
     monkeypatch.setattr(servicing, "tasks_for", lambda rows: asked.append(rows.count()) or 13)
     getattr(portfolio, name)(spark, sf0001).collect()
     assert asked == [portfolio._reports(spark, sf0001).count()]
+
+
+@pytest.mark.parametrize("name", ["sales_load"])
+def test_order_lines_are_counted_and_shuffled_once(spark, sf0001, monkeypatch, name):
+    asked = []
+    monkeypatch.setattr(sales_plans, "tasks_for", lambda rows: asked.append(rows.count()) or 13)
+    getattr(sales, name)(spark, sf0001).collect()
+    assert asked == [sales._lines(spark, sf0001).count()]
+
+
+def test_a_load_may_hold_conflicting_lines_only(spark, scratch):
+    line = {"order_id": "SO1-1", "revenue": 1.0}
+    lines = spark.createDataFrame([line, line | {"revenue": 2.0}, line], sales_plans.BIKE_ORDERS)
+    assert curation.sales_load(spark, lines, f"{scratch}/load", scratch).count() == 0
+    assert spark.read.parquet(f"{scratch}/load/quarantine").count() == 3
