@@ -43,7 +43,7 @@ def test_history_reports_count_before_they_shuffle(spark, sf0001, monkeypatch, n
     assert asked == [portfolio._reports(spark, sf0001).count()]
 
 
-@pytest.mark.parametrize("name", ["sales_load", "sales_report_batch", "duplicate_order_keys"])
+@pytest.mark.parametrize("name", ["sales_load", "sales_report_batch", "duplicate_order_keys", "order_line_checks"])
 def test_order_lines_are_counted_and_shuffled_once(spark, sf0001, monkeypatch, name):
     asked = []
     monkeypatch.setattr(sales_plans, "tasks_for", lambda rows: asked.append(rows.count()) or 13)
