@@ -59,10 +59,11 @@ def _write_batch(folder: str):
             labelled = counts.withColumns({"kind": F.lit(kind), "batch_id": F.lit(batch_id).cast("bigint")})
             labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "batch_id").parquet(f"{folder}/counts")
 
+        # Few counts are left, so they go to one task, which would otherwise hold the hash table of every partition.
         hour = F.floor(F.unix_seconds("submitted_at") / 3600).alias("hour_no")
-        save(batch.groupBy("channel", hour).agg(F.count(F.lit(1)).alias("requests")).coalesce(1), "new")
+        save(batch.groupBy("channel", hour).agg(F.count(F.lit(1)).alias("requests")).repartition(1), "new")
         if batch_id % TOTALS_EVERY == TOTALS_EVERY - 1:
-            save(hourly_counts(spark, f"{folder}/counts", totals_before=batch_id).coalesce(1), "total")
+            save(hourly_counts(spark, f"{folder}/counts", totals_before=batch_id).repartition(1), "total")
         write_report(bursts(hourly_counts(spark, f"{folder}/counts")), f"{folder}/bursts")
 
     return write

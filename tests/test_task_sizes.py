@@ -11,6 +11,7 @@ from fennec.jobs import portfolio, sales
 from fennec.operators import dealing
 from fennec.plans import curation, servicing
 from fennec.plans import sales as sales_plans
+from fennec.streaming import request_bursts_stream as bursts
 
 HISTORY_REPORTS = [
     "lifetime_loss_forecast",
@@ -56,3 +57,15 @@ def test_a_load_may_hold_conflicting_lines_only(spark, scratch):
     lines = spark.createDataFrame([line, line | {"revenue": 2.0}, line], sales_plans.BIKE_ORDERS)
     assert curation.sales_load(spark, lines, f"{scratch}/load", scratch).count() == 0
     assert spark.read.parquet(f"{scratch}/load/quarantine").count() == 3
+
+
+def test_hourly_counts_are_summed_in_tasks_of_their_own(spark, scratch):
+    requests = spark.createDataFrame([("web", dt.datetime(2024, 1, 1, k % 24)) for k in range(48)], "channel string, submitted_at timestamp")
+    held = []
+    monitor = type(requests).coalesce
+    type(requests).coalesce = lambda frame, n: held.append(n) or monitor(frame, n)
+    try:
+        bursts._write_batch(scratch)(requests, 99)
+    finally:
+        type(requests).coalesce = monitor
+    assert not held and {r.requests for r in bursts.hourly_counts(spark, f"{scratch}/counts").collect()} == {2}
