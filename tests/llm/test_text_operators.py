@@ -14,6 +14,7 @@ import corpus_pipeline
 from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, queries, similar, spots, toxicity
 from fennec.llm.components import components
 from fennec.llm.offsets import running_sums
+from fennec.llm.words import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words int"
@@ -94,6 +95,19 @@ def test_tokens_equal_those_of_whole_texts(docs):
     assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).isEmpty()
 
 
+def test_words_are_cut_where_the_split_pattern_allows():
+    """Texts made up for the test from every kind of white space, letters and characters that look alike in bytes."""
+    blank = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    word = re.compile(f" ?[^{blank}]+|[{blank}]+(?![^{blank}])|[{blank}]+")
+    draw = np.random.default_rng(4)
+    kinds = [*"  \n\tab\x1c\x85\xa0\u1680\u2000\u200a\u200b\u2028\u2029\u202f\u205f\u3000", "é", "\xc5", "、", "ツ", "😀"]
+    texts = [*("".join(draw.choice(kinds, n)) for n in draw.integers(0, 12, 3000)), None, "", *kinds]
+    data, offsets = text_bytes(pa.array(texts))
+    starts = bpe._word_starts(data, offsets)
+    ends = [*starts.tolist(), len(data)]
+    assert [data[a:b].tobytes().decode() for a, b in zip(ends, ends[1:])] == [w for t in texts for w in word.findall(t or "")]
+
+
 def test_unknown_token_ids_are_an_error(spark):
     ids = spark.createDataFrame([([0, 2],), (None,), ([],)], "tokens array<int>")
     assert [bytes(r.decoded) for r in bpe.decode(ids, {b"a": 0, b"b": 1, b"c": 2}).collect()] == [b"ac", b"", b""]
