@@ -43,39 +43,31 @@ def request_runs(requests: DataFrame) -> DataFrame:
     return numbered.withColumn("run", F.min("request_id").over(Window.partitionBy("score", "name", "_run")))
 
 
-def _part(length: Column, k: int) -> tuple[Column, Column]:
-    """Start and length of part ``k`` of a name of this length."""
-    start = F.floor(length * k / _PARTS).cast("int")
-    return start, F.floor(length * (k + 1) / _PARTS).cast("int") - start
-
-
-def _key(length: Column, k: int, part: Column) -> Column:
-    return F.xxhash64("score", "period", length, F.lit(k), part)
-
-
-def _own_parts() -> Column:
-    """A key for each part of the name."""
-    size = F.length("name")
-    return F.array(*(_key(size, k, F.substring(F.col("name"), start + 1, n)) for k in range(_PARTS) for start, n in [_part(size, k)]))
-
-
-def _possible_parts() -> Column:
-    """A key for each place where a part of a name that is as long or up to two letters shorter may stand in this one.
-
-    A part that stands ``moved`` places further had as many letters put in before it,
-    and the rest of the difference in length comes after it.
+#: Where a part of a name may stand in another: the letters that the name is shorter by, the places moved, and the part.
+#: A part that stands ``moved`` places further had as many letters put in before it, and the rest of the difference
+#: in length comes after it.
+_OWN = [(0, 0, k) for k in range(_PARTS)]
+_POSSIBLE = [
+    (shorter, moved, k)
+    for shorter in range(EDITS + 1)
+    for moved in range(-EDITS, EDITS + 1)
+    if abs(moved) + abs(shorter - moved) <= EDITS
+    for k in range(_PARTS)
+]
+
+
+def _with_keys(runs: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """Each run once per place that fits its name, with the ``key`` of the part found there.
+
+    Places are rows, so that one short expression makes every key.
     """
-    keys = []
-    for shorter in range(EDITS + 1):
-        size = F.length("name") - shorter
-        for moved in range(-EDITS, EDITS + 1):
-            if abs(moved) + abs(shorter - moved) > EDITS:
-                continue
-            for k in range(_PARTS):
-                start, n = _part(size, k)
-                fits = (size >= 0) & (start + moved >= 0) & (start + moved + n <= F.length("name"))
-                keys.append(F.when(fits, _key(size, k, F.substring(F.col("name"), start + moved + 1, n))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    rows = F.array(*(F.struct(*(F.lit(x).alias(c) for c, x in zip(("_shorter", "_moved", "_part"), place, strict=True))) for place in places))
+    size, k = F.length("name") - F.col("_shorter"), F.col("_part")
+    start = F.floor(size * k / _PARTS).cast("int")
+    n, at = F.floor(size * (k + 1) / _PARTS).cast("int") - start, start + F.col("_moved")
+    fits = (size >= 0) & (at >= 0) & (at + n <= F.length("name"))
+    key = F.xxhash64("score", "period", size, k, F.substring(F.col("name"), at + 1, n))
+    return runs.select("*", F.inline(rows)).where(fits).withColumn("key", key)
 
 
 def similar_runs(runs: DataFrame) -> DataFrame:
@@ -85,11 +77,12 @@ def similar_runs(runs: DataFrame) -> DataFrame:
     include the period of 30 days: one side stands in its own periods, the other also in those next to them.
     """
     since, until = (F.floor(F.col(c) / _PERIOD) for c in ("first", "last"))
-    held = runs.withColumn("period", F.explode(F.sequence(since - 1, until + 1))).withColumn("key", F.explode(_own_parts()))
-    sought = runs.withColumn("period", F.explode(F.sequence(since, until))).withColumn("key", F.explode(_possible_parts()))
+    held = _with_keys(runs.withColumn("period", F.explode(F.sequence(since - 1, until + 1))), _OWN)
+    sought = _with_keys(runs.withColumn("period", F.explode(F.sequence(since, until))), _POSSIBLE)
     held = held.select("key", *(F.col(c).alias(f"_{c}") for c in ("run", "score", "name", "first", "last")))
     near = (F.col("first") - F.col("_last") <= _PERIOD) & (F.col("_first") - F.col("last") <= _PERIOD)
-    pairs = sought.join(held, "key").where((F.col("run") != F.col("_run")) & (F.col("score") == F.col("_score")) & near)
+    # Keys are many times the runs, which Spark's estimate of their size leaves out, so they must not be broadcast.
+    pairs = sought.join(held.hint("merge"), "key").where((F.col("run") != F.col("_run")) & (F.col("score") == F.col("_score")) & near)
     return pairs.where(F.levenshtein("name", "_name", EDITS) >= 0).select(F.col("run").alias("a"), F.col("_run").alias("b")).distinct()
 
 

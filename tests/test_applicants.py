@@ -60,3 +60,12 @@ def test_components_with_a_third_of_all_links_at_one_node(spark, scratch):
     links = [(0, i) for i in range(1, 1200)] + [(2000 + i, 2001 + i) for i in range(40)] + [(7, 2040), (5000, 5001), (6, 6), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), scratch).collect()}
     assert found == dict.fromkeys([*range(1200), *range(2000, 2041)], 0) | {5000: 5000, 5001: 5000}
+
+
+def test_keys_of_names_are_made_by_compiled_code_and_not_broadcast(spark):
+    """Runs made up for the test; a lambda would evaluate all keys of a name row by row."""
+    runs = spark.createDataFrame([(1, 700, "kim roe", 0, 0), (2, 700, "kim rowe", 0, 0)], "run long, score int, name string, first long, last long")
+    found = applicants.similar_runs(runs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert list(map(tuple, found.collect())) == [(2, 1)]
