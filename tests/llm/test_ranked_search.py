@@ -52,6 +52,28 @@ def test_search(spark, tmp_path, block):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(plain_search(docs, items, 20), key=str)
 
 
+def test_tasks_do_not_multiply(spark, tmp_path):
+    """The index meets only partitions with items, not every partition of a shuffle."""
+    docs = spark.range(30).selectExpr("id as doc_id", "concat('w', id % 7, ' w', id) as text").repartition(4)
+    items = spark.createDataFrame([(1, "w1 w8")], "item_id bigint, text string")
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in held}
+    corpus = ranked_search.corpus_size(docs)
+    ranked_search.build_index(docs, corpus).write.parquet(f"{tmp_path}/index")
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("search", "tasks")
+        assert ranked_search.search(spark.read.parquet(f"{tmp_path}/index"), items, corpus, str(tmp_path)).first().doc_id == 8
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("search") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 40
+
+
 def test_no_rows(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     one = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
