@@ -230,6 +230,7 @@ def lifetime_loss_forecast(spark, base_dir):
     root, joined = run_dir(spark, "lifetime_loss_forecast", base_dir), _joined(spark, base_dir)
     write_report(_history(spark, base_dir), f"{root}/history")  # read four times
     clean = spark.read.parquet(f"{root}/history")
+    clean = clean.repartition(tasks_for(clean), "loan_id")  # a task that reads small files may get very many reports
     write_report(loan_outcomes.loans_without_forecast(_loans(spark, base_dir), joined, clean), f"{root}/loans_without_forecast")
     return loan_outcomes.lifetime_loss_forecast(joined, clean)
 

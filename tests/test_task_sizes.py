@@ -44,6 +44,14 @@ def test_history_reports_count_before_they_shuffle(spark, sf0001, monkeypatch, n
     assert asked == [portfolio._reports(spark, sf0001).count()]
 
 
+def test_the_forecast_deals_the_stored_history_by_loan(spark, sf0001, monkeypatch):
+    """Files that hold very many reports don't each go to one task, which would sort them all."""
+    asked = []
+    monkeypatch.setattr(portfolio, "tasks_for", lambda rows: asked.append(rows.count()) or 13)
+    portfolio.lifetime_loss_forecast(spark, sf0001).collect()
+    assert asked == [portfolio._history(spark, sf0001).count()]
+
+
 @pytest.mark.parametrize("name", ["sales_load", "sales_report_batch", "duplicate_order_keys", "order_line_checks"])
 def test_order_lines_are_counted_and_shuffled_once(spark, sf0001, monkeypatch, name):
     asked = []
