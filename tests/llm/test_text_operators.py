@@ -14,7 +14,7 @@ import corpus_pipeline
 from fennec.llm import bpe, kd_shards, mixing, page_text, passages, perplexity, quality, queries, similar, spots, toxicity
 from fennec.llm.components import components
 from fennec.llm.offsets import running_sums
-from fennec.llm.words import text_bytes
+from fennec.llm.words import find_words, text_bytes, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words int"
@@ -134,7 +134,7 @@ def test_rules(docs, monkeypatch):
 
 
 def test_bits_per_word(docs, monkeypatch):
-    """Against probabilities worked out word by word; several buckets hold the words."""
+    """Against probabilities worked out word by word, given the word before; several buckets hold the words."""
     monkeypatch.setattr(perplexity, "BUCKET_BYTES", 30_000)
     model = perplexity.build_model(perplexity.count_ngrams(docs))
     rows = perplexity.measure(docs, model, keep=["text"]).collect()
@@ -148,11 +148,40 @@ def test_bits_per_word(docs, monkeypatch):
         spelled = model.log2(perplexity._packed(pa.array([word + " "]))[0]).sum()
         return -np.log2((times[word] - taken[min(times[word], 3) - 1] + left * 2.0**spelled) / total)
 
+    common = set(perplexity.common_words(docs).tolist())
+    assert len(common) == min(len(times), perplexity.GROUPS - 1)
+    hashed = dict(zip(times, word_hashes(find_words(*text_bytes(pa.array([" ".join(times)])))).tolist()))
+    group = {w: hashed[w] if hashed[w] in common else None for w in times}
+    pairs = Counter((group[a], group[b]) for r in rows for w in [WORD.findall(r.text or "")] for a, b in zip(w, w[1:]))
+    one, two, three, four = (max(1, sum(n == k for n in pairs.values())) for k in (1, 2, 3, 4))
+    y = one / (one + 2 * two)
+    less = [min(max(x, 0.1), most) for x, most in ((1 - 2 * y * two / one, 0.9), (2 - 3 * y * three / two, 1.9), (3 - 4 * y * four / three, 2.9))]
+    before, after, freed, kinds = Counter(), Counter(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        after[b] += n
+        freed[a] += min(n, less[min(n, 3) - 1])
+        kinds[b] += 1
+
+    def saved(a, b) -> float:
+        n = pairs[a, b]
+        chance = (n - min(n, less[min(n, 3) - 1]) + freed[a] * kinds[b] / len(pairs)) / before[a]
+        return np.log2(chance / (after[b] / sum(pairs.values())))
+
     known = {w: bits(w) for w in times}
     assert len(rows) == docs.count()
     for row in rows:
         w = WORD.findall(row.text or "")
-        assert row.bits == (pytest.approx(sum(map(known.get, w)) / len(w), abs=0.05) if w else None)
+        told = sum(saved(group[a], group[b]) for a, b in zip(w, w[1:]))
+        assert row.bits == (pytest.approx((sum(map(known.get, w)) - told) / len(w), abs=0.05) if w else None)
+
+
+def test_the_order_of_words_counts(spark):
+    """Made-up texts: all hold the same words, and one has them in an order that no other has."""
+    usual = " ".join(f"{a} {b}" for a, b in zip("abcdefgh", "stuvwxyz") for _ in range(3))
+    docs = spark.createDataFrame([(k, usual) for k in range(30)] + [(30, " ".join(sorted(usual.split(), key=lambda w: (ord(w) * 7) % 11)))], "id int, text string")
+    bits = {r.id: r.bits for r in perplexity.measure(docs, perplexity.build_model(perplexity.count_ngrams(docs))).collect()}
+    assert bits[30] > bits[0] + 1
 
 
 def test_each_language_has_its_own_toxicity_threshold(spark):
