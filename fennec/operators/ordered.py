@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,13 @@ def _new_run(k: pd.DataFrame) -> np.ndarray:
     return changed
 
 
+def in_order(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """Sort all rows.  With ``num_partitions``, that many tasks share them, however well the rows compress."""
+    if not num_partitions:
+        return df.orderBy(*order)
+    return df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+
+
 def running_total(
     df: DataFrame,
     order_by: Sequence[str],
@@ -69,6 +76,7 @@ def running_total(
     share one total, as with the default ``RANGE`` frame.  Values are summed
     exactly as integers in units of ``10**-scale``; what a value has beyond
     ``scale`` decimals is summed beside them as a double.  NULL values add nothing.
+    The rows come out in the order of the key.
     """
     p = _partitions(df, num_partitions)
     factor = 10**scale
@@ -78,9 +86,9 @@ def running_total(
     whole = F.abs(given) < F.lit(2.0**53 / factor)
     units = F.when(whole, F.rint(given * F.lit(float(factor))).cast("long")).otherwise(F.lit(0).cast("long"))
     ranged = (
-        df.withColumn("_units", units)
+        df.repartitionByRange(p, *sort_cols)
+        .withColumn("_units", units)
         .withColumn("_rest", given - F.col("_units") / F.lit(float(factor)))
-        .repartitionByRange(p, *sort_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
 
@@ -155,17 +163,14 @@ def rank_within(df: DataFrame, group: str, value: str, out: str, band: float = 1
 
 
 def attach_group_mean(
-    df: DataFrame, group: str, value: str, out: str, scale: int = 6, over: DataFrame | None = None, parts: int = 64
+    df: DataFrame, group: str, value: str, out: str, scale: int = 6, over: DataFrame | None = None
 ) -> DataFrame:
     """Add ``out`` = mean of ``value`` over the rows of ``over`` (default: ``df``) in the row's ``group``.
 
     The means are a partial aggregate with one row per group, joined back on a
-    NULL-safe key.  Each group is dealt into ``parts`` parts by a hash of the row
-    and each part has its copy of the mean, so a group that holds most rows is
-    spread over many tasks.  The mean is an exact decimal sum divided by the count.
+    NULL-safe key.  They are broadcast, so no row of ``df`` is shuffled and a group
+    that holds most rows stays spread over many tasks; the groups must be few, like
+    countries or tiers.  The mean is an exact decimal sum divided by the count.
     """
     means = (df if over is None else over).groupBy(F.col(group).alias("_mgroup")).agg(exact_mean(value, scale).alias(out))
-    means = means.withColumn("_mpart", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
-    dealt = df.withColumn("_part", part)
-    return dealt.join(means, F.col(group).eqNullSafe(F.col("_mgroup")) & (F.col("_part") == F.col("_mpart"))).drop("_mgroup", "_part", "_mpart")
+    return df.join(F.broadcast(means), F.col(group).eqNullSafe(F.col("_mgroup"))).drop("_mgroup")

@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fennec.operators.dealing import ROWS_PER_TASK
 from fennec.plans.portfolio import funded
-from fennec.plans.sales import ORDER_COLUMNS, sorted_out
+from fennec.plans.sales import ORDER_COLUMNS, lines_with, repeated_ids, sorted_out
 from fennec.plans.underwriting import distinct_requests
 from fennec.sources.io import create_table, key_violations, write_report
 from fennec.sources.schemas import BIKE_ORDERS
 
 
+#: Hashes of repeated order_ids that each task may hold, about 100 MB.
+MOST_HELD = 2_000_000
+
+
 @dataclass
 class PortfolioLoad:
     funded_loans: DataFrame
@@ -60,13 +65,22 @@ def sales_load(spark: SparkSession, lines: DataFrame, out_dir: str, base_dir: st
 
     The catalog table is named ``orders_`` and a digest of the input folder, so
     inputs never mix.  It is declared once and points at the newest load; an
-    earlier load's files stay readable.  All lines are shuffled and written once,
-    in two folders of ``out_dir/lines``; those of conflicting order_ids are then
-    copied to ``out_dir/quarantine``.  Returns the loaded rows.
+    earlier load's files stay readable.  Only lines that share an order_id are
+    shuffled, to compare them; the others are copied as they are read.  If more than
+    ``MOST_HELD`` order_ids repeat, all lines are shuffled.  All are written once, in two
+    folders of ``out_dir/lines``; those of conflicting order_ids are then copied to
+    ``out_dir/quarantine``.  Returns the loaded rows.
     """
     location, table = f"{out_dir}/lines/conflicting=false", f"orders_{hashlib.sha1(base_dir.encode()).hexdigest()[:10]}"
     create_table(spark, table, location, BIKE_ORDERS)
-    sorted_out(lines).write.mode("overwrite").partitionBy("conflicting").parquet(f"{out_dir}/lines")
+    write_report(repeated_ids(lines), f"{out_dir}/repeated_ids")
+    repeated = spark.read.schema("id long, lines long").parquet(f"{out_dir}/repeated_ids")
+    n_ids, n_lines = repeated.agg(F.count("id"), F.coalesce(F.sum("lines"), F.lit(0))).first()
+    few = n_ids <= MOST_HELD
+    compared = sorted_out(lines_with(lines, repeated, "left_semi"), 1 + n_lines // ROWS_PER_TASK) if few else sorted_out(lines)
+    compared.write.mode("overwrite").partitionBy("conflicting").parquet(f"{out_dir}/lines")
+    if few:
+        write_report(lines_with(lines, repeated, "left_anti").select(*ORDER_COLUMNS), location, mode="append")
     written = spark.read.schema(T.StructType([*BIKE_ORDERS, T.StructField("conflicting", T.BooleanType())])).parquet(f"{out_dir}/lines")
     write_report(written.where("conflicting").select(*ORDER_COLUMNS), f"{out_dir}/quarantine")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")

@@ -67,6 +67,20 @@ def test_a_load_may_hold_conflicting_lines_only(spark, scratch):
     assert spark.read.parquet(f"{scratch}/load/quarantine").count() == 3
 
 
+@pytest.mark.parametrize("most", [curation.MOST_HELD, 0])
+def test_a_load_shuffles_only_lines_that_share_an_id(spark, scratch, monkeypatch, most):
+    """Unless very many ids repeat; what is loaded is the same."""
+    compared = []
+    monkeypatch.setattr(curation, "MOST_HELD", most)
+    monkeypatch.setattr(curation, "sorted_out", lambda lines, *tasks: compared.append(lines.count()) or sales_plans.sorted_out(lines, *tasks))
+    ids = [*(f"SO{k}-1" for k in range(50)), "twice", "twice", "changed", "changed", None]
+    lines = spark.createDataFrame([{"order_id": name, "revenue": float(k if name == "changed" else 1)} for k, name in enumerate(ids)], sales_plans.BIKE_ORDERS)
+    loaded = curation.sales_load(spark, lines, f"{scratch}/load{most}", scratch)
+    assert sorted(str(r.order_id) for r in loaded.collect()) == sorted({str(x) for x in ids} - {"changed"})
+    assert spark.read.parquet(f"{scratch}/load{most}/quarantine").count() == 2
+    assert compared == [4 if most else len(ids)]
+
+
 def test_hourly_counts_are_summed_in_tasks_of_their_own(spark, scratch):
     requests = spark.createDataFrame([("web", dt.datetime(2024, 1, 1, k % 24)) for k in range(48)], "channel string, submitted_at timestamp")
     held = []
