@@ -13,7 +13,7 @@ Two families share aggregation code but keep their own rules:
 ``A`` is ``auto_applications`` and ``L`` is ``loan_performance``; ``A⋈L`` is
 their inner join on ``application_id``.  Both sides grow with the data, so
 joins are left to the planner (sort-merge, or a runtime broadcast under
-adaptive execution); no join is forced to broadcast.  Money and ratio sums
+adaptive execution); neither is forced to broadcast.  Money and ratio sums
 are exact decimal sums, so results do not depend on partitioning.
 """
 
